@@ -42,18 +42,21 @@ def decode_messages(log: DataFrame) -> DataFrame:
 
 
 def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per record (topic, partition, offset), its first delivery.
+    """One row per record (topic, partition, offset), taken from its first delivery.
 
     ``first_batch_id`` is the smallest batch_id among the record's deliveries and
-    ``deliveries`` their number. Every delivery of a record carries the same key, value and
-    times, so any one of them stands for the record. ``columns`` names the other columns to
-    keep (the fewer, the smaller the shuffle). The aggregate is partial on the map side, so
+    ``deliveries`` their number; the ``columns`` kept (the fewer, the smaller the shuffle) come
+    from a delivery in that first batch. The aggregate is partial on the map side, so
     repeated rows within an input split are merged before the exchange.
     """
     columns = columns if columns is not None else ["key", "value", "timestamp", "timestamp_type"]
     aggs = [F.min("batch_id").alias("first_batch_id"), F.count(F.lit(1)).alias("deliveries")]
-    aggs += [F.any_value(c).alias(c) for c in columns]
-    return log.groupBy(*RECORD_KEY).agg(*aggs)
+    if columns:
+        aggs.append(F.min_by(F.struct(*columns), "batch_id").alias("_first"))
+    out = log.groupBy(*RECORD_KEY).agg(*aggs)
+    if columns:
+        out = out.select(*RECORD_KEY, "first_batch_id", "deliveries", *[F.col(f"_first.{c}").alias(c) for c in columns])
+    return out
 
 
 def with_text(df: DataFrame, source: str = "value", target: str = "text") -> DataFrame:

@@ -18,10 +18,15 @@ FROM message_log GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 """
 
 DEDUPLICATE_MESSAGES_SQL = """
-SELECT topic, "partition", "offset", any_value(key) AS key, any_value(value) AS value,
-       any_value("timestamp") AS "timestamp", any_value(timestamp_type) AS timestamp_type,
-       min(batch_id) AS batch_id
-FROM message_log GROUP BY topic, "partition", "offset"
+WITH r AS (
+  SELECT topic, "partition", "offset",
+         arg_min({'k': key, 'v': value, 't': "timestamp", 'tt': timestamp_type}, batch_id) AS f,
+         min(batch_id) AS batch_id
+  FROM message_log GROUP BY topic, "partition", "offset"
+)
+SELECT topic, "partition", "offset", f.k AS key, f.v AS value, f.t AS "timestamp",
+       f.tt AS timestamp_type, batch_id
+FROM r
 """
 
 BATCH_OFFSET_COVERAGE_SQL = """
@@ -47,20 +52,22 @@ FROM message_log GROUP BY batch_id, topic, "partition"
 LATE_PRODUCER_TIMESTAMPS_SQL = """
 WITH r AS (
   SELECT topic, "partition", "offset", min(batch_id) AS first_batch_id,
-         any_value("timestamp") AS ts, any_value(timestamp_type) AS tt
+         arg_min({'ts': "timestamp", 'tt': timestamp_type}, batch_id) AS f
   FROM message_log GROUP BY ALL
+), r2 AS (
+  SELECT topic, "partition", "offset", first_batch_id, f.ts AS ts, f.tt AS tt FROM r
 )
 SELECT topic, "partition", "offset", first_batch_id,
        (epoch_us(TIMESTAMPTZ '2026-03-02 08:00:00+00' + to_seconds(5 * first_batch_id)) - epoch_us(ts)) / 1e6
          AS delay_seconds
-FROM r
+FROM r2
 WHERE tt = 0
   AND epoch_us(TIMESTAMPTZ '2026-03-02 08:00:00+00' + to_seconds(5 * first_batch_id)) - epoch_us(ts) > 60000000
 """
 
 HOT_KEYS_SQL = """
 WITH r AS (
-  SELECT topic, "partition", "offset", any_value(key) AS key FROM message_log GROUP BY ALL
+  SELECT topic, "partition", "offset", arg_min({'k': key}, batch_id).k AS key FROM message_log GROUP BY ALL
 ), k AS (
   SELECT topic, key, count(*) AS records FROM r GROUP BY ALL
 ), t AS (

@@ -45,8 +45,10 @@ def records(rows: list[dict]) -> dict[tuple, dict]:
         if k not in out:
             out[k] = dict(r, first_batch_id=r["batch_id"], deliveries=1)
         else:
-            out[k]["first_batch_id"] = min(out[k]["first_batch_id"], r["batch_id"])
-            out[k]["deliveries"] += 1
+            deliveries = out[k]["deliveries"] + 1
+            if r["batch_id"] < out[k]["first_batch_id"]:
+                out[k] = dict(r, first_batch_id=r["batch_id"])
+            out[k]["deliveries"] = deliveries
     return out
 
 
