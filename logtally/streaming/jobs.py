@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,26 +165,23 @@ def fold_running_total(key, batches, state):
     """Fold one word's tokens of a micro-batch into its running total.
 
     Emits one row per trigger of the micro-batch in which the word occurred, with the total up
-    to and including that trigger. Tokens arrive in chunks; only per-trigger counts are held.
+    to and including that trigger. Works on the trigger column's numpy array; tokens arrive in
+    chunks, and only per-trigger counts are held.
     """
     group_id, word = key
-    counts: pd.Series | None = None
-    for pdf in batches:
-        vc = pdf["trigger_id"].value_counts()
-        counts = vc if counts is None else counts.add(vc, fill_value=0)
-    if counts is None or counts.empty:
+    chunks = [pdf["trigger_id"].to_numpy() for pdf in batches]
+    if not chunks:
         return
+    triggers = chunks[0] if len(chunks) == 1 else np.concatenate(chunks)
+    if triggers.size == 0:
+        return
+    ids, counts = np.unique(triggers, return_counts=True)
     prior = state.get[0] if state.exists else 0
-    counts = counts.sort_index()
-    totals = counts.cumsum().astype("int64") + int(prior)
-    state.update((int(totals.iloc[-1]),))
+    totals = np.cumsum(counts, dtype=np.int64) + np.int64(prior)
+    state.update((int(totals[-1]),))
+    n = ids.size
     yield pd.DataFrame(
-        {
-            "group_id": group_id,
-            "trigger_id": counts.index.astype("int64"),
-            "word": word,
-            "total": totals.values,
-        }
+        {"group_id": [group_id] * n, "trigger_id": ids.astype(np.int64), "word": [word] * n, "total": totals}
     )
 
 
