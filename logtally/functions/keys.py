@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 DEFAULT_COUNTER_PREFIX = "wordcount:"
 # Separator of key-value offset keys.
 KV_SEPARATOR = ":"
-# Node-tree path of consumer offsets: /consumers/<group>/offsets/<topic>/<partition>.
-ZK_OFFSETS_PATH_PATTERN = r"^/consumers/([^/]+)/offsets/([^/]+)/([0-9]{1,9})$"
+# Node-tree path of consumer offsets: /consumers/<group>/offsets/<topic>/<partition>. Patterns end
+# in \z, not $, since $ also matches before a final line break.
+ZK_OFFSETS_PATH_PATTERN = r"^/consumers/([^/]+)/offsets/([^/]+)/([0-9]{1,9})\z"
 # A partition written as one to nine ASCII digits (fits an int).
-PARTITION_DIGITS_PATTERN = r"^[0-9]{1,9}$"
+PARTITION_DIGITS_PATTERN = r"^[0-9]{1,9}\z"
 # A stored number written as ASCII digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -100,7 +100,7 @@ def offsets_from_zk_layout(nodes: DataFrame) -> DataFrame:
 
 def _kv_split(kv: DataFrame) -> DataFrame:
     """Key-value entries whose key ends in ``:<digits>``, split at the last colon."""
-    pattern = r"^(.*:)([0-9]{1,9})$"
+    pattern = r"(?s)^(.*:)([0-9]{1,9})\z"
     return kv.filter(F.regexp_like("key", F.lit(pattern))).select(
         "key",
         F.regexp_extract("key", pattern, 1).alias("_prefix"),
@@ -140,7 +140,7 @@ def parse_offset_entries(kv: DataFrame) -> DataFrame:
     The group is the text before the first colon, the topic the text between the first and
     the last colon (it may contain colons), the partition one to nine digits after the last.
     """
-    pattern = r"^([^:]*):(.*):([0-9]{1,9})$"
+    pattern = r"(?s)^([^:]*):(.*):([0-9]{1,9})\z"
     return kv.filter(F.regexp_like("key", F.lit(pattern))).select(
         "key",
         F.regexp_extract("key", pattern, 1).alias("group_id"),
@@ -305,7 +305,7 @@ def offset_store_validation(
     reason: other_topic, bad_partition, bad_value, unknown_partition, below_log_start.
     """
     group_layout = small_side(groups.select("group_id", "offset_layout", "topics"))
-    kv_pattern = r"^([^:]+):([^:]+):(.*)$"
+    kv_pattern = r"(?s)^([^:]+):([^:]+):(.*)\z"
     kv_entries = kv.filter(F.regexp_like("key", F.lit(kv_pattern))).select(
         F.regexp_extract("key", kv_pattern, 1).alias("group_id"),
         F.regexp_extract("key", kv_pattern, 2).alias("t"),
@@ -314,7 +314,7 @@ def offset_store_validation(
         F.col("value").alias("raw"),
         F.lit("kv").alias("offset_layout"),
     )
-    zk_pattern = r"^/consumers/([^/]+)/offsets/([^/]+)/([^/]+)$"
+    zk_pattern = r"^/consumers/([^/]+)/offsets/([^/]+)/([^/]+)\z"
     zk_entries = nodes.filter(F.regexp_like("path", F.lit(zk_pattern))).select(
         F.regexp_extract("path", zk_pattern, 1).alias("group_id"),
         F.regexp_extract("path", zk_pattern, 2).alias("t"),

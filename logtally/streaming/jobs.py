@@ -215,32 +215,47 @@ def running_word_count(
     available_now: bool = False,
     preview_rows: int = 10,
     batch_ms: int = 5000,
+    mode: str = "fold",
 ):
     """Running total per word since the group started, kept in the checkpoint's state store.
 
-    Trigger t holds the delivery batches with ``batch_id * batch_ms div interval_ms = t``.
     Rows ``group_id, trigger_id, word, total`` are emitted for the words whose count rose in a
     trigger; the full snapshot after t is each word's latest row at or before t, and the top
     ``preview_rows`` of that snapshot are printed per trigger. Restarting on the same checkpoint
     resumes the totals; a new checkpoint starts from zero. Use the RocksDB state store
     provider for large vocabularies.
+
+    ``mode="fold"`` takes triggers from the data: trigger t holds the delivery batches with
+    ``batch_id * batch_ms div interval_ms = t``, and one micro-batch may hold several triggers
+    (a replay or a catch-up); a per-word state function folds them in order. ``mode="aggregate"``
+    is for live streams where every micro-batch is one processing-time trigger: a built-in
+    streaming aggregation keeps the totals and the trigger id is the micro-batch's time
+    divided by the interval, with no Python in the path.
     """
     rows = stream.filter(F.col("topic").isin(topics))
     if start_batch is not None:
         rows = rows.filter(F.col("batch_id") >= F.lit(start_batch))
-    trigger = F.floor(F.col("batch_id") * F.lit(batch_ms) / F.lit(interval_ms)).cast("bigint")
+    if mode == "aggregate":
+        trigger = F.floor(F.unix_millis(F.current_timestamp()) / F.lit(interval_ms)).cast("bigint")
+    else:
+        trigger = F.floor(F.col("batch_id") * F.lit(batch_ms) / F.lit(interval_ms)).cast("bigint")
     tokens = rows.select(
         F.lit(group_id).alias("group_id"),
         trigger.alias("trigger_id"),
         F.explode(tokenize(decode_utf8("value"))).alias("word"),
     )
-    updates = tokens.groupBy("group_id", "word").applyInPandasWithState(
-        fold_running_total,
-        RUNNING_OUTPUT_SCHEMA,
-        RUNNING_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+    if mode == "aggregate":
+        updates = tokens.groupBy("group_id", "word").agg(
+            F.count(F.lit(1)).alias("total"), F.max("trigger_id").alias("trigger_id")
+        ).select("group_id", "trigger_id", "word", "total")
+    else:
+        updates = tokens.groupBy("group_id", "word").applyInPandasWithState(
+            fold_running_total,
+            RUNNING_OUTPUT_SCHEMA,
+            RUNNING_STATE_SCHEMA,
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     board = _Leaderboard(preview_rows)
     restored = {"done": False}
 
@@ -428,6 +443,7 @@ def durable_word_count(
     checkpoint: str,
     interval_ms: int = 5000,
     available_now: bool = False,
+    on_step: Callable[[str, int], None] | None = None,
 ):
     """Add each batch's word counts to durable totals and commit offsets, exactly once.
 
@@ -436,6 +452,8 @@ def durable_word_count(
     (``group_id, word, n``); then append the advanced partitions' offsets as the commit. A
     batch whose records yield no tokens still commits. Totals read only committed deltas,
     so crashes and replays never count a record twice, however batches are cut.
+    ``on_step(step, seq)`` is called after the ``delta`` and ``commit`` writes (for
+    monitoring; an exception raised there stops the query like a crash would).
     """
 
     def process(df: DataFrame, epoch_id: int) -> None:
@@ -452,7 +470,11 @@ def durable_word_count(
                 F.lit(group_id).alias("group_id"), "word", F.col("n").cast("bigint")
             )
             log.write_output("deltas", delta, seq)
+            if on_step:
+                on_step("delta", seq)
             log.commit(seq, _advanced(records))
+            if on_step:
+                on_step("commit", seq)
         finally:
             records.unpersist()
 
