@@ -506,6 +506,7 @@ def counter_store_increment(
     interval_ms: int = 5000,
     available_now: bool = False,
     log_partitions: bool = True,
+    on_step: Callable[[str, int], None] | None = None,
 ):
     """Add each batch's word counts to ``<prefix><word>`` counters, then commit kv offsets.
 
@@ -514,6 +515,7 @@ def counter_store_increment(
     counters incremented (missing ones created); each partition's word counts logged; then
     the next offset keys written. The two writes are separate, so a crash between them counts
     the batch again on restart (at-least-once, like increments to an external store).
+    ``on_step(step, epoch_id)`` is called after the ``counters`` and ``offsets`` writes.
     """
 
     def process(df: DataFrame, epoch_id: int) -> None:
@@ -540,7 +542,11 @@ def counter_store_increment(
             )
             store.write(add_to_counters(current, increments))
             per_partition.unpersist()
+            if on_step:
+                on_step("counters", epoch_id)
             store.write(commit_kv(store.read(), group_id, _advanced(records)))
+            if on_step:
+                on_step("offsets", epoch_id)
         finally:
             records.unpersist()
 
