@@ -27,8 +27,12 @@ BROADCAST_ROW_LIMIT = 200_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it.
 
-    The check reads at most ``max_rows + 1`` rows. A side above the limit is joined by a
-    shuffle instead, so a configuration table that grows unexpectedly never overflows memory.
+    For configuration tables read from storage (groups, topic partitions): the check reads at
+    most ``max_rows + 1`` rows, and a side above the limit is joined by a shuffle instead, so a
+    table that grows unexpectedly never overflows memory. Sides derived by aggregation (a
+    group's positions, per-topic totals) are not counted here, which would compute them twice;
+    they are left to adaptive execution, which broadcasts them only when their materialised
+    size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
@@ -257,10 +261,10 @@ def consumer_lag(positions: DataFrame, records: DataFrame, partitions: DataFrame
 
     ``positions`` holds ``group_id, topic, partition, start_offset`` (non-null);
     ``records`` one row per record with ``topic, partition, offset``. The position list is
-    small (groups x partitions) and is broadcast to the record scan, which then counts the
-    records at or above each start without a shuffle of the records.
+    small (groups x partitions); adaptive execution broadcasts it to the record scan, which
+    then counts the records at or above each start without a shuffle of the records.
     """
-    pos = small_side(positions.select("group_id", "topic", "partition", "start_offset"))
+    pos = positions.select("group_id", "topic", "partition", "start_offset")
     behind = (
         records.select("topic", "partition", "offset")
         .join(pos, ["topic", "partition"])
@@ -430,12 +434,12 @@ def records_from_positions(
     """Records of each group's topics at or above its position (all records without one).
 
     ``records`` is one row per record; ``subs`` is ``group_id, topic``; ``positions`` is
-    ``group_id, topic, partition, position``. Both small sides are broadcast to the record
-    scan; records are never shuffled here.
+    ``group_id, topic, partition, position``. The subscriptions are broadcast after a size
+    check and the positions by adaptive execution, so records are not shuffled here.
     """
     by_topic = records.join(small_side(subs), "topic")
     return (
-        by_topic.join(small_side(positions), ["group_id", "topic", "partition"], "left")
+        by_topic.join(positions, ["group_id", "topic", "partition"], "left")
         .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
         .drop("position")
     )

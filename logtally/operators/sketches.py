@@ -1,6 +1,7 @@
 """Approximate counts in bounded memory: distinct counts, heavy hitters and quantiles.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its
+Distinct counts use Spark's HyperLogLog sketches (``approx_count_distinct``, or
+``hll_sketch_agg`` where sketches are merged across groups) and quantiles its
 Greenwald-Khanna summary (``percentile_approx``); both merge partial sketches map-side.
 Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most ``k`` counters per
 group, the summaries are summed by a shuffle whose size is bounded by ``k`` per task, and every
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 
 # Relative standard deviation that keeps a 5 % bound at five standard deviations.
 DISTINCT_WORDS_RSD = 0.01
+# HyperLogLog sketch size 2^14 (relative error about 0.8 %), mergeable across batches.
+HLL_LG_CONFIG_K = 14
 # Relative standard deviation that keeps a 2 % bound at four standard deviations.
 DISTINCT_KEYS_RSD = 0.005
 # percentile_approx accuracy: rank error at most 1 / accuracy of the group's count.
@@ -109,7 +112,7 @@ def approx_top_words(
     totals = merged.filter(F.col("word").isNull()).select(by, F.col("n").alias("_N"))
     counters = merged.filter(F.col("word").isNotNull())
     return (
-        counters.join(F.broadcast(totals), by)
+        counters.join(totals, by)
         .filter(F.col("n") >= F.col("_N") * F.lit(support - error))
         .select(by, "word", F.col("n").cast("bigint").alias("estimate"))
     )

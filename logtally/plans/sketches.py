@@ -16,16 +16,20 @@ QUANTILES = [0.5, 0.9, 0.99]
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per delivery batch and topic, and per whole topic.
 
-    One grouping-sets aggregate: ``(topic, batch_id)`` and ``(topic)`` share the scan and the
-    HyperLogLog sketches; the whole-topic rows have a null batch_id.
+    One HyperLogLog sketch per (topic, batch) is built from the tokens with map-side partial
+    aggregation; the whole-topic rows (batch_id null) merge those small sketches instead of
+    re-reading the tokens (both branches share one shuffle of sketches). Batches whose rows
+    yield no tokens get 0.
     """
     words = delivered_words(Tables(spark, tables_dir).message_log, ["topic", "batch_id"], outer=True)
-    est = F.approx_count_distinct("word", S.DISTINCT_WORDS_RSD).cast("bigint").alias("estimate")
-    return (
-        words.groupingSets([["topic", "batch_id"], ["topic"]], "topic", "batch_id")
-        .agg(est)
-        .select("topic", "batch_id", "estimate")
+    per_batch = words.groupBy("topic", "batch_id").agg(
+        F.hll_sketch_agg("word", S.HLL_LG_CONFIG_K).alias("_sketch")
     )
+    batches = per_batch.select("topic", "batch_id", F.hll_sketch_estimate("_sketch").alias("estimate"))
+    topics = per_batch.groupBy("topic").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).alias("estimate")
+    ).select("topic", F.lit(None).cast("bigint").alias("batch_id"), "estimate")
+    return batches.unionByName(topics).select("topic", "batch_id", F.col("estimate").cast("bigint"))
 
 
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

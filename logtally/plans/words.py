@@ -178,7 +178,7 @@ def consumed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = distinct_records(t.message_log, ["value"])
     consumed = (
         records.join(small_side(subs), "topic")
-        .join(small_side(positions), ["group_id", "topic", "partition"])
+        .join(positions, ["group_id", "topic", "partition"])
         .filter(F.col("offset") < F.col("position"))
     )
     words = explode_tokens(consumed, ["group_id"], decode_utf8("value"))

@@ -70,6 +70,21 @@ class CommitLog:
         row = self.offsets().agg(F.max("seq")).first()
         return int(row[0] or 0) + 1
 
+    def snapshot(self) -> tuple[int, DataFrame]:
+        """The next seq and the positions, from one read of the offsets.
+
+        The positions (one row per partition the group has read, the same list a Kafka reader
+        needs) are brought to the driver and returned as a small local DataFrame, so a
+        micro-batch reads the offset folder once.
+        """
+        rows = current_offsets(self.offsets()).select("topic", "partition", "next_offset", "seq").collect()
+        seq = max((r["seq"] for r in rows), default=0) + 1
+        positions = self.spark.createDataFrame(
+            [(r["topic"], r["partition"], r["next_offset"]) for r in rows],
+            "topic string, partition int, position bigint",
+        )
+        return seq, positions
+
     def write_output(self, name: str, df: DataFrame, seq: int) -> None:
         """Overwrite the output of ``seq`` (a replay of the same seq replaces it)."""
         df.write.mode("overwrite").parquet(f"{self.output_path(name)}/seq={seq}")

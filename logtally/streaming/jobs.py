@@ -94,6 +94,18 @@ def _new_records(df: DataFrame, topics: list[str], positions: DataFrame) -> Data
     )
 
 
+def _local_positions(positions: DataFrame) -> DataFrame:
+    """Bring a group's positions (one row per partition) to the driver and back as a local table.
+
+    The list is bounded by the group's partitions, the same list a Kafka reader needs, and
+    reading it once keeps the store from being scanned again by every later step.
+    """
+    rows = positions.select("topic", "partition", "position").collect()
+    return positions.sparkSession.createDataFrame(
+        [(r["topic"], r["partition"], r["position"]) for r in rows], "topic string, partition int, position bigint"
+    )
+
+
 def _advanced(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
@@ -310,7 +322,7 @@ def kv_positions(kv: DataFrame, groups: DataFrame, group_id: str) -> DataFrame:
 def check_positions(positions: DataFrame, partitions: DataFrame) -> DataFrame:
     """Fail when a stored position lies below its partition's oldest retained offset."""
     starts = partitions.select("topic", "partition", "log_start_offset").dropDuplicates(["topic", "partition"])
-    checked = positions.join(F.broadcast(starts), ["topic", "partition"], "left").select(
+    checked = positions.join(O.small_side(starts), ["topic", "partition"], "left").select(
         "topic",
         "partition",
         F.when(
@@ -403,10 +415,8 @@ def resumable_echo(
     first.collect()
 
     def process(df: DataFrame, epoch_id: int) -> None:
-        if df.isEmpty():
-            return
         df = _with_batch(df, epoch_id)
-        records = _new_records(df, topics, positions_now()).persist()
+        records = _new_records(df, topics, _local_positions(positions_now())).persist()
         try:
             if records.isEmpty():
                 return
@@ -457,11 +467,9 @@ def durable_word_count(
     """
 
     def process(df: DataFrame, epoch_id: int) -> None:
-        if df.isEmpty():
-            return
         df = _with_batch(df, epoch_id)
-        seq = log.next_seq()
-        records = _new_records(df, topics, log.positions()).persist()
+        seq, positions = log.snapshot()
+        records = _new_records(df, topics, positions).persist()
         try:
             if records.isEmpty():
                 return
@@ -519,11 +527,9 @@ def counter_store_increment(
     """
 
     def process(df: DataFrame, epoch_id: int) -> None:
-        if df.isEmpty():
-            return
         df = _with_batch(df, epoch_id)
         current = store.read()
-        records = _new_records(df, topics, kv_positions(current, groups, group_id)).persist()
+        records = _new_records(df, topics, _local_positions(kv_positions(current, groups, group_id))).persist()
         try:
             if records.isEmpty():
                 return
@@ -577,13 +583,11 @@ def archive_message_log(
     """
 
     def process(df: DataFrame, epoch_id: int) -> None:
-        if df.isEmpty():
-            return
         df = _with_batch(df, epoch_id)
-        seq = log.next_seq()
+        seq, positions = log.snapshot()
         recs = distinct_records(df, ["key", "value", "timestamp", "timestamp_type"])
         recs = (
-            recs.join(F.broadcast(log.positions()), ["topic", "partition"], "left")
+            recs.join(F.broadcast(positions), ["topic", "partition"], "left")
             .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
             .drop("position")
             .persist()
