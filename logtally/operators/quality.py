@@ -12,6 +12,7 @@ from logtally.functions.text import (
     is_valid_utf8,
     replacement_count,
     token_count,
+    tokenize,
 )
 from logtally.operators.counts import top_ranked
 from logtally.operators.messages import distinct_records, spread
@@ -198,3 +199,20 @@ def idle_batches(log: DataFrame, first_batch: int = 0, last_batch: int = 1439) -
         )
         .withColumn("batches", F.col("last_batch") - F.col("first_batch") + 1)
     )
+
+
+def key_word_stats(log: DataFrame) -> DataFrame:
+    """Per topic and key (bytes, null for keyless): records, tokens and distinct words."""
+    records = distinct_records(log, ["key", "value"])
+    words = records.select("topic", "key", F.explode_outer(tokenize(decode_utf8("value"))).alias("word"))
+    per_word = words.groupBy("topic", "key", "word").agg(F.count("word").alias("n"))
+    stats = per_word.groupBy("topic", "key").agg(
+        F.sum("n").cast("bigint").alias("tokens"), F.count("word").alias("distinct_words")
+    ).withColumnRenamed("topic", "_t").withColumnRenamed("key", "_k")
+    counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    on = (F.col("topic") == F.col("_t")) & F.col("key").eqNullSafe(F.col("_k"))
+    return counts.join(stats, on, "left").select(
+        "topic", "key", "records",
+        F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
+    )

@@ -68,6 +68,43 @@ def compact_deltas(deltas: DataFrame, commits: DataFrame, keep: int = COMPACT_KE
     return snapshot.unionByName(recent)
 
 
+def compaction_plan(deltas: DataFrame, commits: DataFrame, keep: int = COMPACT_KEEP) -> DataFrame:
+    """Per group, what ``compact_deltas`` with ``keep`` would fold, keep and drop.
+
+    ``committed_seqs`` and ``highest_seq`` of the offset table; ``fold_seq`` = highest - keep
+    (null when below 1, nothing to fold); ``delta_rows`` committed delta rows,
+    ``rows_to_fold`` those at or below the fold line, ``snapshot_words`` the rows the snapshot
+    would hold, and ``uncommitted_rows`` the crash leftovers a compaction drops.
+    """
+    seqs = committed_seqs(commits)
+    per_group = seqs.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("committed_seqs"), F.max("seq").alias("highest_seq")
+    ).withColumn("fold_seq", F.when(F.col("highest_seq") - keep >= 1, F.col("highest_seq") - keep))
+    live = committed_deltas(deltas, commits).join(per_group.select("group_id", "fold_seq"), "group_id")
+    old = F.col("fold_seq").isNotNull() & (F.col("seq") <= F.col("fold_seq"))
+    folded = live.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("delta_rows"),
+        F.sum(F.when(old, 1).otherwise(0)).cast("bigint").alias("rows_to_fold"),
+        F.count_distinct(F.when(old, F.col("word"))).alias("snapshot_words"),
+    )
+    leftovers = (
+        deltas.join(seqs, ["group_id", "seq"], "left_anti")
+        .groupBy("group_id")
+        .agg(F.count(F.lit(1)).alias("uncommitted_rows"))
+    )
+    return (
+        per_group.join(folded, "group_id", "left")
+        .join(leftovers, "group_id", "left")
+        .select(
+            "group_id", "committed_seqs", "highest_seq", "fold_seq",
+            F.coalesce("delta_rows", F.lit(0)).cast("bigint").alias("delta_rows"),
+            F.coalesce("rows_to_fold", F.lit(0)).cast("bigint").alias("rows_to_fold"),
+            F.coalesce("snapshot_words", F.lit(0)).cast("bigint").alias("snapshot_words"),
+            F.coalesce("uncommitted_rows", F.lit(0)).cast("bigint").alias("uncommitted_rows"),
+        )
+    )
+
+
 def counter_prefixes(groups: DataFrame) -> DataFrame:
     """Distinct non-null counter prefixes of the configured groups."""
     return groups.filter(F.col("counter_prefix").isNotNull()).select(

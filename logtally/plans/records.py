@@ -157,3 +157,13 @@ def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def idle_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive delivery batches in which a topic received nothing."""
     return Q.idle_batches(Tables(spark, tables_dir).message_log)
+
+
+def key_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and producer key: records, tokens and distinct words, each record once.
+
+    Shows which producers dominate a topic's vocabulary. Keyless records form the null key.
+    Both aggregations are partial before their shuffles, so a key holding a large share of
+    the log costs one row per task and word, not one per token.
+    """
+    return Q.key_word_stats(Tables(spark, tables_dir).message_log)

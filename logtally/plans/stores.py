@@ -70,6 +70,42 @@ FROM s FULL OUTER JOIN t ON s.group_id = t.group_id AND s.word = t.word
 """
 
 
+COMPACTION_PLAN_SQL = """
+WITH c AS (SELECT DISTINCT group_id, seq FROM offset_commits),
+g AS (
+  SELECT group_id, count(*) AS committed_seqs, max(seq) AS highest_seq,
+         CASE WHEN max(seq) - 10 >= 1 THEN max(seq) - 10 END AS fold_seq
+  FROM c GROUP BY group_id
+),
+d AS (
+  SELECT d.group_id, d.seq, d.word, g.fold_seq
+  FROM count_deltas d SEMI JOIN c ON d.group_id = c.group_id AND d.seq = c.seq
+  JOIN g ON d.group_id = g.group_id
+),
+f AS (
+  SELECT group_id, count(*) AS delta_rows,
+         sum(CASE WHEN fold_seq IS NOT NULL AND seq <= fold_seq THEN 1 ELSE 0 END) AS rows_to_fold,
+         count(DISTINCT CASE WHEN fold_seq IS NOT NULL AND seq <= fold_seq THEN word END) AS snapshot_words
+  FROM d GROUP BY group_id
+),
+u AS (
+  SELECT d.group_id, count(*) AS uncommitted_rows
+  FROM count_deltas d ANTI JOIN c ON d.group_id = c.group_id AND d.seq = c.seq
+  GROUP BY d.group_id
+)
+SELECT g.group_id, g.committed_seqs, g.highest_seq, g.fold_seq,
+       coalesce(f.delta_rows, 0) AS delta_rows, CAST(coalesce(f.rows_to_fold, 0) AS BIGINT) AS rows_to_fold,
+       coalesce(f.snapshot_words, 0) AS snapshot_words, coalesce(u.uncommitted_rows, 0) AS uncommitted_rows
+FROM g LEFT JOIN f ON g.group_id = f.group_id LEFT JOIN u ON g.group_id = u.group_id
+"""
+
+
+def compaction_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, how much a compaction keeping the last ten commits would fold and drop."""
+    t = Tables(spark, tables_dir)
+    return St.compaction_plan(t.count_deltas, t.offset_commits)
+
+
 def committed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Durable word totals per group: the sum of its committed deltas."""
     t = Tables(spark, tables_dir)

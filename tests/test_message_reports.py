@@ -234,3 +234,16 @@ def test_sketches_within_bounds(spark, dataset):
                 assert (t, w) not in got
             if (t, w) in got:
                 assert abs(got[(t, w)] - exact) <= math.ceil(0.0001 * n_tokens)
+
+
+def test_key_word_stats(spark, dataset):
+    folder, log = dataset
+    per_key = defaultdict(lambda: [0, 0, set()])
+    for (topic, _, _), r in brute.records(log).items():
+        key = None if r["key"] is None else bytes(r["key"])
+        a = per_key[(topic, key)]
+        a[0] += 1
+        a[1] += len(brute.tokens(r))
+        a[2].update(brute.tokens(r))
+    expected = {k + (v[0], v[1], len(v[2])) for k, v in per_key.items()}
+    assert rows_of(pr.key_word_stats(spark, folder)) == expected

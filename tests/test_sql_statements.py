@@ -42,6 +42,7 @@ STATEMENTS = {
     "read_counter_store": (pst.read_counter_store, pst.READ_COUNTER_STORE_SQL),
     "format_counter_keys": (pst.format_counter_keys, pst.FORMAT_COUNTER_KEYS_SQL),
     "counter_reconciliation": (pst.counter_reconciliation, pst.COUNTER_RECONCILIATION_SQL),
+    "compaction_plan": (pst.compaction_plan, pst.COMPACTION_PLAN_SQL),
 }
 
 
