@@ -195,7 +195,7 @@ def read_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = t.group_configs.filter(F.col("offset_layout") == "table")
     subs = O.subscriptions(groups).select("group_id", "topic")
     positions = O.positions_for_table_groups(groups, t.offset_commits)
-    records = distinct_records(t.message_log, [])
+    records = distinct_records(O.subscribed_rows(t.message_log, subs), [])
     return O.records_from_positions(records, subs, positions).select(
         "group_id", "topic", "partition", "offset", "first_batch_id"
     )
@@ -211,6 +211,6 @@ def commit_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = t.group_configs.filter(F.col("offset_layout") == "table")
     subs = O.subscriptions(groups).select("group_id", "topic")
     positions = O.positions_for_table_groups(groups, t.offset_commits)
-    records = distinct_records(t.message_log, [])
+    records = distinct_records(O.subscribed_rows(t.message_log, subs), [])
     pending = O.records_from_positions(records, subs, positions)
     return O.next_commit(pending, t.offset_commits)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logtally.functions.text import decode_utf8, tokenize
 from logtally.operators import counts as C
 from logtally.operators.messages import delivered_words, distinct_records, explode_tokens, record_words, spread
-from logtally.operators.offsets import positions_for_table_groups, small_side, subscriptions
+from logtally.operators.offsets import positions_for_table_groups, small_side, subscribed_rows, subscriptions
 from logtally.sources.documents import documents_as_messages
 from logtally.sources.tables import Tables
 
@@ -175,7 +175,7 @@ def consumed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = t.group_configs.filter(F.col("offset_layout") == "table")
     subs = subscriptions(groups).select("group_id", "topic")
     positions = positions_for_table_groups(groups, t.offset_commits)
-    records = distinct_records(t.message_log, ["value"])
+    records = distinct_records(subscribed_rows(t.message_log, subs), ["value"])
     consumed = (
         records.join(small_side(subs), "topic")
         .join(positions, ["group_id", "topic", "partition"])
