@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -132,13 +134,14 @@ def late_producer_timestamps(
 ) -> DataFrame:
     """Records whose create time lies more than ``tolerance_seconds`` before their first batch.
 
-    Batch b starts at ``span_start`` (UTC) plus ``batch_seconds * b``. Append-time records and
-    records without a timestamp are never listed.
+    Batch b starts at ``span_start`` (UTC, whatever the session time zone) plus
+    ``batch_seconds * b``. Append-time records and records without a timestamp are never listed.
     """
     records = distinct_records(log, ["timestamp", "timestamp_type"])
-    start_micros = F.unix_micros(F.to_timestamp(F.lit(span_start))) + F.col("first_batch_id") * (
-        batch_seconds * 1_000_000
+    span_micros = int(
+        dt.datetime.fromisoformat(span_start).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000
     )
+    start_micros = F.lit(span_micros) + F.col("first_batch_id") * (batch_seconds * 1_000_000)
     delay_micros = start_micros - F.unix_micros("timestamp")
     return records.filter(
         (F.col("timestamp_type") == 0) & (delay_micros > tolerance_seconds * 1_000_000)

@@ -77,6 +77,150 @@ LEFT JOIN c ON c.group_id = s.group_id AND c.topic = r.topic AND c."partition" =
 WHERE c.next_offset IS NULL OR r."offset" >= c.next_offset
 """
 
+# Each group's stored offset entries in its own layout (zk and kv entries of subscribed topics,
+# the table's positions), shared by the statements below.
+STORED_ENTRIES_CTE = """
+WITH subs AS (
+  SELECT group_id, unnest(list_distinct(topics)) AS topic, offset_layout, start_from
+  FROM group_configs
+), zk AS (""" + OFFSETS_FROM_ZK_LAYOUT_SQL + """), kv AS (""" + OFFSETS_FROM_KV_LAYOUT_SQL + """),
+cur AS (""" + CURRENT_OFFSETS_SQL + """),
+entries AS (
+  SELECT zk.group_id, zk.topic, zk."partition", zk.next_offset AS stored, 'zk' AS offset_layout
+  FROM zk JOIN subs ON subs.group_id = zk.group_id AND subs.topic = zk.topic AND subs.offset_layout = 'zk'
+  UNION ALL
+  SELECT group_id, topic, "partition", next_offset, 'kv' FROM kv
+  UNION ALL
+  SELECT cur.group_id, cur.topic, cur."partition", cur.next_offset, 'table'
+  FROM cur JOIN subs ON subs.group_id = cur.group_id AND subs.topic = cur.topic AND subs.offset_layout = 'table'
+), parts AS (
+  SELECT DISTINCT topic, "partition", log_start_offset FROM topic_partitions
+), positions AS (
+  SELECT s.group_id, s.topic, p."partition", e.stored,
+         CASE WHEN e.group_id IS NOT NULL AND e.stored IS NULL THEN 'invalid'
+              WHEN e.group_id IS NOT NULL AND e.stored < p.log_start_offset THEN 'out_of_range'
+              WHEN e.group_id IS NOT NULL THEN 'stored'
+              WHEN s.start_from = 'earliest' THEN 'earliest'
+              ELSE 'latest' END AS status,
+         p.log_start_offset
+  FROM subs s JOIN parts p ON p.topic = s.topic
+  LEFT JOIN entries e ON e.group_id = s.group_id AND e.topic = s.topic AND e."partition" = p."partition"
+  WHERE s.offset_layout IN ('zk', 'kv', 'table')
+)
+"""
+
+RESUME_POSITIONS_SQL = STORED_ENTRIES_CTE + """
+SELECT group_id, topic, "partition", stored, status,
+       CASE WHEN status = 'stored' THEN stored WHEN status = 'earliest' THEN log_start_offset END AS start_offset
+FROM positions
+"""
+
+CONSUMER_LAG_SQL = STORED_ENTRIES_CTE + """
+, starts AS (
+  SELECT group_id, topic, "partition",
+         CASE WHEN status = 'stored' THEN stored WHEN status = 'earliest' THEN log_start_offset END AS start_offset
+  FROM positions
+), recs AS (
+  SELECT DISTINCT topic, "partition", "offset" FROM message_log
+), ends AS (
+  SELECT p.topic, p."partition", coalesce(max(r."offset") + 1, any_value(p.log_start_offset)) AS log_end
+  FROM parts p LEFT JOIN recs r ON r.topic = p.topic AND r."partition" = p."partition"
+  GROUP BY p.topic, p."partition"
+)
+SELECT s.group_id, s.topic, s."partition", s.start_offset, e.log_end,
+       CAST(greatest(e.log_end - s.start_offset, 0) AS BIGINT) AS lag_offsets,
+       (SELECT count(*) FROM recs r
+        WHERE r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= s.start_offset) AS lag_records
+FROM starts s JOIN ends e ON e.topic = s.topic AND e."partition" = s."partition"
+WHERE s.start_offset IS NOT NULL
+"""
+
+COMMITTED_PARTITIONS_SQL = STORED_ENTRIES_CTE + """
+SELECT group_id, topic, offset_layout, count(DISTINCT "partition") AS partitions,
+       list_sort(list_distinct(list("partition"))) AS partition_list
+FROM entries GROUP BY group_id, topic, offset_layout
+"""
+
+MIGRATE_ZK_OFFSETS_TO_KV_SQL = """
+WITH moved AS (
+  SELECT DISTINCT group_id || ':' || topic || ':' || CAST("partition" AS VARCHAR) AS key,
+         CAST(next_offset AS VARCHAR) AS value
+  FROM (""" + OFFSETS_FROM_ZK_LAYOUT_SQL + """) WHERE next_offset IS NOT NULL
+)
+SELECT coalesce(m.key, k.key) AS key,
+       CASE WHEN m.key IS NOT NULL THEN m.value ELSE k.value END AS value,
+       CASE WHEN m.key IS NOT NULL THEN NULL ELSE k.expires_at END AS expires_at
+FROM kv_store k FULL OUTER JOIN moved m ON m.key = k.key
+"""
+
+COMMIT_HISTORY_AUDIT_SQL = """
+WITH once AS (
+  SELECT DISTINCT ON (group_id, topic, "partition", seq) group_id, topic, "partition", seq, next_offset
+  FROM offset_commits
+), lagged AS (
+  SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY seq) AS prev FROM once
+), seqs AS (
+  SELECT DISTINCT group_id, seq FROM offset_commits
+), gaps AS (
+  SELECT group_id, unnest(range(prev + 1, seq)) AS seq
+  FROM (SELECT group_id, seq, coalesce(lag(seq) OVER (PARTITION BY group_id ORDER BY seq), 0) AS prev FROM seqs)
+  WHERE seq - prev > 1
+)
+SELECT group_id, topic, "partition", seq, 'repeated_row' AS kind, count(*) AS detail
+FROM offset_commits GROUP BY group_id, topic, "partition", seq, next_offset, committed_at
+HAVING count(*) > 1
+UNION ALL
+SELECT group_id, topic, "partition", seq, 'rewind', prev FROM lagged WHERE next_offset < prev
+UNION ALL
+SELECT group_id, NULL, NULL, seq, 'seq_gap', NULL FROM gaps
+"""
+
+OFFSET_STORE_VALIDATION_SQL = """
+WITH kv AS (
+  SELECT regexp_extract(key, '^([^:]+):([^:]+):(.*)$', 1) AS group_id,
+         regexp_extract(key, '^([^:]+):([^:]+):(.*)$', 2) AS t,
+         regexp_extract(key, '^([^:]+):([^:]+):(.*)$', 3) AS x,
+         key AS entry, value AS raw, 'kv' AS offset_layout
+  FROM kv_store WHERE regexp_full_match(key, '[^:]+:[^:]+:.*')
+), zk AS (
+  SELECT regexp_extract(path, '^/consumers/([^/]+)/offsets/([^/]+)/([^/]+)$', 1) AS group_id,
+         regexp_extract(path, '^/consumers/([^/]+)/offsets/([^/]+)/([^/]+)$', 2) AS t,
+         regexp_extract(path, '^/consumers/([^/]+)/offsets/([^/]+)/([^/]+)$', 3) AS x,
+         path AS entry, data AS raw, 'zk' AS offset_layout
+  FROM zk_nodes WHERE regexp_full_match(path, '/consumers/[^/]+/offsets/[^/]+/[^/]+')
+), e AS (
+  SELECT u.*, g.topics FROM (SELECT * FROM kv UNION ALL SELECT * FROM zk) u
+  JOIN group_configs g ON g.group_id = u.group_id AND g.offset_layout = u.offset_layout
+), p AS (
+  SELECT DISTINCT topic AS t, CAST("partition" AS VARCHAR) AS x, log_start_offset FROM topic_partitions
+), checked AS (
+  SELECT e.group_id, e.offset_layout, e.entry,
+         CASE WHEN NOT list_contains(e.topics, e.t) THEN 'other_topic'
+              WHEN NOT regexp_full_match(e.x, '[0-9]{1,9}') THEN 'bad_partition'
+              WHEN e.raw IS NULL OR NOT regexp_full_match(e.raw, '[0-9]+') THEN 'bad_value'
+              WHEN p.log_start_offset IS NULL THEN 'unknown_partition'
+              WHEN TRY_CAST(e.raw AS BIGINT) < p.log_start_offset THEN 'below_log_start' END AS reason
+  FROM e LEFT JOIN p ON p.t = e.t AND p.x = e.x
+)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""
+
+GROUP_OVERVIEW_SQL = """
+WITH cp AS (""" + COMMITTED_PARTITIONS_SQL + """), lag AS (""" + CONSUMER_LAG_SQL + """),
+zk AS (
+  SELECT regexp_extract(path, '^/consumers/([^/]+)/offsets/([^/]+)/([0-9]{1,9})$', 1) AS group_id, mtime
+  FROM zk_nodes WHERE regexp_full_match(path, '/consumers/[^/]+/offsets/[^/]+/[0-9]{1,9}')
+)
+SELECT g.group_id, g.offset_layout,
+       coalesce((SELECT sum(partitions) FROM cp WHERE cp.group_id = g.group_id), 0) AS stored_partitions,
+       CASE WHEN g.offset_layout = 'table'
+              THEN (SELECT max(committed_at) FROM offset_commits c WHERE c.group_id = g.group_id)
+            WHEN g.offset_layout = 'zk'
+              THEN (SELECT max(mtime) FROM zk WHERE zk.group_id = g.group_id) END AS last_commit,
+       (SELECT sum(lag_records) FROM lag WHERE lag.group_id = g.group_id) AS lag_records
+FROM group_configs g
+"""
+
 
 def current_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each group's current position per partition: the next offset at its highest seq."""

@@ -36,6 +36,13 @@ STATEMENTS = {
     "format_offset_keys": (po.format_offset_keys, po.FORMAT_OFFSET_KEYS_SQL),
     "offsets_to_table": (po.offsets_to_table, po.OFFSETS_TO_TABLE_SQL),
     "read_from_offsets": (po.read_from_offsets, po.READ_FROM_OFFSETS_SQL),
+    "resume_positions": (po.resume_positions, po.RESUME_POSITIONS_SQL),
+    "consumer_lag": (po.consumer_lag, po.CONSUMER_LAG_SQL),
+    "committed_partitions": (po.committed_partitions, po.COMMITTED_PARTITIONS_SQL),
+    "migrate_zk_offsets_to_kv": (po.migrate_zk_offsets_to_kv, po.MIGRATE_ZK_OFFSETS_TO_KV_SQL),
+    "commit_history_audit": (po.commit_history_audit, po.COMMIT_HISTORY_AUDIT_SQL),
+    "offset_store_validation": (po.offset_store_validation, po.OFFSET_STORE_VALIDATION_SQL),
+    "group_overview": (po.group_overview, po.GROUP_OVERVIEW_SQL),
     "committed_totals": (pst.committed_totals, pst.COMMITTED_TOTALS_SQL),
     "uncommitted_deltas": (pst.uncommitted_deltas, pst.UNCOMMITTED_DELTAS_SQL),
     "compact_deltas": (pst.compact_deltas, pst.COMPACT_DELTAS_SQL),
