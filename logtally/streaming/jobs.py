@@ -58,7 +58,7 @@ def _start(
     return writer.start()
 
 
-def run(query, available_now: bool = True) -> None:
+def run(query) -> None:
     """Wait for a bounded run to finish (or forever for a processing-time trigger)."""
     query.awaitTermination()
     if query.exception() is not None:
