@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+# State store for streaming state: RocksDB keeps large vocabularies off the JVM heap and writes
+# only the keys a micro-batch touched (with changelog checkpointing).
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -19,8 +22,8 @@ def build_session(
     """Return a session with the settings the jobs assume.
 
     UTC session time (all stored times are UTC), adaptive execution with skew-join handling and
-    partition coalescing, Arrow for pandas exchange, and the UI off. ``checkpoint_dir`` is only
-    applied when the cluster has not named one already.
+    partition coalescing, Arrow for pandas exchange, the RocksDB state store, and the UI off.
+    ``checkpoint_dir`` is only applied when the cluster has not named one already.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +34,8 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:

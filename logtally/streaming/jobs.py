@@ -110,6 +110,21 @@ def _advanced(records: DataFrame) -> DataFrame:
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
 
+def _local_advanced(records: DataFrame) -> DataFrame | None:
+    """Each read partition's next offset as a small local table, or None when nothing was read.
+
+    One row per partition, so bringing it to the driver is bounded; it both decides whether the
+    batch has new records and becomes the commit, in one pass over the records.
+    """
+    rows = _advanced(records).collect()
+    if not rows:
+        return None
+    return records.sparkSession.createDataFrame(
+        [(r["topic"], r["partition"], r["next_offset"]) for r in rows],
+        "topic string, partition int, next_offset bigint",
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Per-batch counts
 
@@ -471,7 +486,8 @@ def durable_word_count(
         seq, positions = log.snapshot()
         records = _new_records(df, topics, positions).persist()
         try:
-            if records.isEmpty():
+            advanced = _local_advanced(records)
+            if advanced is None:
                 return
             words = explode_tokens(records, [], decode_utf8("value"))
             delta = C.count_words(words, []).select(
@@ -480,7 +496,7 @@ def durable_word_count(
             log.write_output("deltas", delta, seq)
             if on_step:
                 on_step("delta", seq)
-            log.commit(seq, _advanced(records))
+            log.commit(seq, advanced)
             if on_step:
                 on_step("commit", seq)
         finally:
