@@ -23,8 +23,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     leave the other cores idle. Inputs that already have enough splits (any large log) are
     returned unchanged, so this adds no shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's own splits.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 

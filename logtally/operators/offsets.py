@@ -24,24 +24,16 @@ from logtally.functions.keys import (
 BROADCAST_ROW_LIMIT = 200_000
 
 
-# Optimizer size estimate under which a side is broadcast without counting its rows.
-BROADCAST_ESTIMATE_BYTES = 1 << 20
-
-
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it is provably small, else leave it to a shuffle join.
-
-    For configuration tables read from storage (groups, topic partitions, prefixes). A side
-    whose optimizer estimate (file size, scaled for the columns kept) is under 1 MiB is
-    broadcast at once; a larger one is counted, reading at most ``max_rows + 1`` rows, and
-    joined by a shuffle above the limit, so a table that grows unexpectedly never overflows
-    memory. Sides derived by aggregation (a group's positions, per-topic totals) are not passed
-    here, since counting would compute them twice; adaptive execution broadcasts them only when
-    their materialised size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it.
+
+    For configuration tables read from storage (groups, topic partitions, prefixes): the check
+    reads at most ``max_rows + 1`` rows, and a side above the limit is joined by a shuffle
+    instead, so a table that grows unexpectedly never overflows memory. Sides derived by
+    aggregation (a group's positions, per-topic totals) are not passed here, since counting
+    would compute them twice; adaptive execution broadcasts them only when their materialised
+    size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) <= BROADCAST_ESTIMATE_BYTES:
-        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

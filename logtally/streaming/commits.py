@@ -15,13 +15,25 @@ caller gives, normally inside the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtally.operators.offsets import current_offsets
 from logtally.sources.tables import OFFSET_COMMITS_SCHEMA
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one with ``schema`` when nothing is there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.columns
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 class CommitLog:
     """Offsets and per-seq outputs of one writer, consumer group ``group_id``, under ``root``."""
 
@@ -37,17 +49,9 @@ class CommitLog:
     def output_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     def offsets(self) -> DataFrame:
         """The group's committed offset rows (empty before the first commit)."""
-        if not self._exists(self.offsets_path):
-            return self.spark.createDataFrame([], OFFSET_COMMITS_SCHEMA)
-        rows = self.spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(self.offsets_path)
+        rows = read_or_empty(self.spark, self.offsets_path, OFFSET_COMMITS_SCHEMA)
         return rows.filter(F.col("group_id") == self.group_id)
 
     def seed(self, offsets: DataFrame, outputs: dict[str, DataFrame] | None = None) -> None:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.streaming.commits import read_or_empty
+
 _VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
@@ -25,17 +27,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
-
     def latest_version(self) -> int | None:
-        path = f"{self.root}/_versions"
-        if not self._exists(path):
-            return None
-        row = self.spark.read.schema(_VERSION_SCHEMA).parquet(path).agg(F.max("version")).first()
+        versions = read_or_empty(self.spark, f"{self.root}/_versions", _VERSION_SCHEMA)
+        row = versions.agg(F.max("version")).first()
         return None if row[0] is None else int(row[0])
 
     def read(self) -> DataFrame:
