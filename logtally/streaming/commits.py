@@ -105,8 +105,13 @@ class CommitLog:
         )
         rows.coalesce(1).write.mode("append").parquet(self.offsets_path)
 
-    def committed_output(self, name: str) -> DataFrame:
-        """Rows of output ``name`` whose seq was committed, with a ``seq`` column."""
+    def committed_output(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Rows of output ``name`` whose seq was committed, with a ``seq`` column.
+
+        ``schema`` (including ``seq`` and any folder-partition columns such as ``topic``) pins
+        the column types instead of inferring them from folder names.
+        """
         seqs = self.offsets().select("seq").distinct()
-        out = self.spark.read.parquet(self.output_path(name))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        out = reader.parquet(self.output_path(name))
         return out.join(seqs, "seq", "left_semi")

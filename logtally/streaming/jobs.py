@@ -628,8 +628,24 @@ def archive_message_log(
     return _start(stream, process, checkpoint, interval_ms, available_now, "archive_message_log")
 
 
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("timestamp_type", T.IntegerType()),
+        T.StructField("first_batch_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("topic", T.StringType()),
+    ]
+)
+
+
 def read_archive(log: CommitLog) -> DataFrame:
-    return log.committed_output("records").select(
+    """Committed archive records; folder names give ``seq`` and ``topic`` with pinned types."""
+    return log.committed_output("records", ARCHIVE_SCHEMA).select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type", "first_batch_id"
     )
 
