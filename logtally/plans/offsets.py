@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from logtally.operators import offsets as O
 from logtally.operators.messages import distinct_records
-from logtally.sources.tables import Tables
+from logtally.session import table_dir
+from logtally.sources.tables import KV_STORE_SCHEMA, Tables
+from logtally.streaming.stores import VersionedTable
 
 CURRENT_OFFSETS_SQL = """
 SELECT group_id, topic, "partition", arg_max(next_offset, seq) AS next_offset, max(seq) AS seq,
@@ -295,10 +297,16 @@ def offsets_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.offsets_to_table(t.zk_nodes, t.kv_store, t.group_configs)
 
 
-def migrate_zk_offsets_to_kv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The key-value store after copying every parsable node-tree offset into it."""
+def migrate_zk_offsets_to_kv(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The key-value store after copying every parsable node-tree offset into it.
+
+    The merged store is written as a new table (a published version at ``store_root``, a new
+    folder by default); the returned DataFrame reads it.
+    """
     t = Tables(spark, tables_dir)
-    return O.migrate_zk_offsets_to_kv(t.zk_nodes, t.kv_store)
+    store = VersionedTable(spark, store_root or table_dir(spark, "kv-store"), KV_STORE_SCHEMA)
+    store.write(O.migrate_zk_offsets_to_kv(t.zk_nodes, t.kv_store))
+    return store.read()
 
 
 def group_overview(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,12 @@ Constants named ``*_SQL`` state the same result in plain SQL over the tables as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from logtally.operators import stores as St
+from logtally.session import table_dir
 from logtally.sources.tables import Tables
+from logtally.streaming.stores import VersionedTable
 
 COMMITTED_TOTALS_SQL = """
 SELECT d.group_id, d.word, CAST(sum(d.n) AS BIGINT) AS total
@@ -118,10 +121,28 @@ def uncommitted_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return St.uncommitted_deltas(t.count_deltas, t.offset_commits)
 
 
-def compact_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delta store with old committed deltas folded into one snapshot per word."""
+COMPACTED_SCHEMA = T.StructType(
+    [
+        T.StructField("group_id", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+
+
+def compact_deltas(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The delta store with old committed deltas folded into one snapshot per word.
+
+    The compacted store is written as a new version of a versioned table at ``store_root`` (a
+    new folder by default) and published only once complete, so readers never see it half
+    written; the returned DataFrame reads that version.
+    """
     t = Tables(spark, tables_dir)
-    return St.compact_deltas(t.count_deltas, t.offset_commits)
+    store = VersionedTable(spark, store_root or table_dir(spark, "compacted-deltas"), COMPACTED_SCHEMA)
+    store.write(St.compact_deltas(t.count_deltas, t.offset_commits))
+    return store.read()
 
 
 def read_counter_store(spark: SparkSession, tables_dir: str) -> DataFrame:

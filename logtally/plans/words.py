@@ -123,11 +123,33 @@ def top_words(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFra
     return ranked.select("topic", F.col("rank").cast("int"), "word", "total")
 
 
-def preview_top_words(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
-    """The ``limit`` most frequent words of each delivery batch and topic, repeatable order."""
+def preview_top_words(
+    spark: SparkSession, tables_dir: str, limit: int = 10, show: bool = True
+) -> DataFrame:
+    """The ``limit`` most frequent words of each delivery batch and topic, repeatable order.
+
+    With ``show`` the preview is printed: a header per batch and topic, then its rows in rank
+    order, untruncated. Rows reach the driver one partition at a time (``toLocalIterator``),
+    so printing a long span never holds it all in driver memory.
+    """
     counts = batch_counts(spark, tables_dir)
     ranked = C.top_ranked(counts, ["batch_id", "topic"], [F.col("n").desc(), F.col("word")], limit)
-    return ranked.select("batch_id", "topic", F.col("rank").cast("int"), "word", "n")
+    result = ranked.select("batch_id", "topic", F.col("rank").cast("int"), "word", "n")
+    if show:
+        print_preview(result)
+    return result
+
+
+def print_preview(ranked: DataFrame) -> None:
+    """Print ``batch_id, topic, rank, word, n`` rows with a header per batch and topic."""
+    current = None
+    for r in ranked.orderBy("batch_id", "topic", "rank").toLocalIterator():
+        if (r["batch_id"], r["topic"]) != current:
+            current = (r["batch_id"], r["topic"])
+            print("-" * 60)
+            print(f"Batch: {r['batch_id']} topic: {r['topic']}")
+            print("-" * 60)
+        print(f"{r['rank']}\t{r['word']}\t{r['n']}")
 
 
 def distinct_words_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -67,3 +67,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder for a table a report writes.
+
+    Under the shared checkpoint folder when the cluster names one, else under the session's
+    warehouse folder (``spark.sql.warehouse.dir``), where Spark itself writes managed tables.
+    """
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

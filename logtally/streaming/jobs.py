@@ -28,7 +28,7 @@ from logtally.functions.keys import kv_offset_key, strict_long, zk_offset_path
 from logtally.functions.text import decode_utf8, is_valid_utf8, tokenize
 from logtally.operators import counts as C
 from logtally.operators import offsets as O
-from logtally.operators.messages import distinct_records, explode_tokens
+from logtally.operators.messages import decode_messages, distinct_records, explode_tokens
 from logtally.operators.stores import add_to_counters
 from logtally.streaming.commits import CommitLog
 from logtally.streaming.stores import VersionedTable
@@ -152,8 +152,8 @@ def batch_word_count(
         rows = rows.filter(F.col("batch_id") >= F.lit(start_batch))
 
     def process(df: DataFrame, epoch_id: int) -> None:
-        df = _with_batch(df, epoch_id)
-        words = explode_tokens(df.select("batch_id", decode_utf8("value").alias("text")), ["batch_id"])
+        messages = decode_messages(_with_batch(df, epoch_id))
+        words = explode_tokens(messages, ["batch_id"], "value")
         counts = C.count_words(words, ["batch_id"]).select(
             F.lit(group_id).alias("group_id"), "batch_id", "word", F.col("n").cast("bigint")
         )

@@ -256,3 +256,18 @@ def test_push_increments_one_client_per_partition(spark):
 
     lines = sorted(line for p in glob.glob(f"{folder}/*.txt") for line in open(p).read().splitlines() if line)
     assert lines == ["wordcount:a\t2", "wordcount:b\t1"]
+
+
+def test_command_line_entry_runs_a_job(spark):
+    from logtally.streaming import cli
+
+    src, out, cp = (scratch_dir(spark, n) for n in ("src", "out", "cp"))
+    add_batches(spark, src, FOUR_BATCHES)
+    args = cli.parse_args([
+        "batch_word_count", "--group", "g", "--topics", "t", "--log", src, "--output", out,
+        "--checkpoint", cp, "--interval-ms", "5000", "--start-batch", "1", "--available-now",
+    ])
+    J.run(cli.start(spark, args))
+    assert rows_of(J.read_batch_word_count(spark, out)) == {
+        ("g", 1, "", 1), ("g", 1, "a", 1), ("g", 1, "d", 1), ("g", 3, "c", 1),
+    }
