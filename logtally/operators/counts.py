@@ -72,14 +72,14 @@ def running_snapshots(
     batches after which a snapshot is taken. Each word gets one row per snapshot batch at or
     after its first batch, with its count over batches up to that one; words never expire.
 
-    Plan: per word its first batch; each group's snapshot batches as one small sorted array
-    (bounded by the number of batches, broadcast by the planner); ``explode`` of the array's
-    tail gives the placeholder rows; a running sum over ``(group, word)`` ordered by batch
-    fills them. No range join and no cross join.
+    Plan: per word its first batch; each group's snapshot batches as one sorted array (one row
+    per group, joined by key; adaptive execution broadcasts it when its measured size allows);
+    ``explode`` of the array's tail gives the placeholder rows; a running sum over
+    ``(group, word)`` ordered by batch fills them. No range join and no cross join.
     """
     firsts = counts.groupBy(*by, "word").agg(F.min(batch).alias("_first"))
     batch_lists = snapshots.groupBy(*by).agg(F.array_sort(F.collect_set(batch)).alias("_batches"))
-    placeholders = firsts.join(F.broadcast(batch_lists), by).select(
+    placeholders = firsts.join(batch_lists, by).select(
         *by,
         "word",
         F.explode(F.filter("_batches", lambda b: b >= F.col("_first"))).alias(batch),
