@@ -85,3 +85,13 @@ def test_matches_sql(spark, folder, con, name):
     got = Counter(tuple(norm(x) for x in r) for r in plan(spark, folder).collect())
     want = Counter(tuple(norm(x) for x in r) for r in con.sql(sql).fetchall())
     assert got == want
+
+
+def test_compacted_store_sums_to_committed_totals(spark, folder):
+    from collections import defaultdict
+
+    compacted = defaultdict(int)
+    for r in pst.compact_deltas(spark, folder).collect():
+        compacted[(r["group_id"], r["word"])] += r["n"]
+    totals = {(r["group_id"], r["word"]): r["total"] for r in pst.committed_totals(spark, folder).collect()}
+    assert dict(compacted) == totals
