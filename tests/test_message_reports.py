@@ -247,3 +247,16 @@ def test_key_word_stats(spark, dataset):
         a[2].update(brute.tokens(r))
     expected = {k + (v[0], v[1], len(v[2])) for k, v in per_key.items()}
     assert rows_of(pr.key_word_stats(spark, folder)) == expected
+
+
+def test_document_offset_ranges_tile_each_partition(spark):
+    rows = pw.document_offset_ranges(spark, data_dir("sf0.01")).collect()
+    per = defaultdict(list)
+    for r in rows:
+        per[r["partition"]].append((r["batch_id"], r["from_offset"], r["until_offset"]))
+    for part, ranges in per.items():
+        ranges.sort()
+        assert ranges[0][1] == 0
+        for (_, _, until), (_, start, _) in zip(ranges, ranges[1:]):
+            assert start == until
+    assert {p: max(u for _, _, u in rs) for p, rs in per.items()} == {0: 334, 1: 333, 2: 333}
