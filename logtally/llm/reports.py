@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.byte_pair import decode_tokens, encode_text
+from logtally.llm.secret_scan import KNOWN_SHAPES, find_secrets
+from logtally.llm.shingle_join import link_documents
 from logtally.llm.token_counts import count_tokens
 from logtally.sources.tables import table_path
 
@@ -51,3 +53,29 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         count_tokens("text", tokenizer_file("byte_bpe_50k.json")).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the known shapes and all spans as text.
+
+    `spans` lists kind:start:end of every finding; base_sha256 digests those of known shape.
+    """
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    found = docs.select("doc_id", find_secrets("text").alias("found"))
+    known = F.filter("found", lambda s: s["kind"].isin(*KNOWN_SHAPES))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+    )
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in KNOWN_SHAPES],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the size of its shingle set and the group of similar documents it is in."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    return link_documents(docs).select("doc_id", "n_shingles", "component_id")
