@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.byte_pair import decode_tokens, encode_text
+from logtally.llm.decontamination import find_items
 from logtally.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from logtally.llm.shingle_join import link_documents
 from logtally.llm.token_counts import count_tokens
@@ -79,3 +80,17 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the size of its shingle set and the group of similar documents it is in."""
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
     return link_documents(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the words inside passages of benchmark items, and a digest of the items."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    found = find_items(docs, _table(spark, tables_dir, "benchmark", "item_id", "text"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
