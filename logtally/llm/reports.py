@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.byte_pair import decode_tokens, encode_text
 from logtally.llm.decontamination import find_items
+from logtally.llm.language_id import SAMPLE_TEXTS as LANGUAGE_SAMPLE
+from logtally.llm.language_id import fit_languages, identify_language
+from logtally.llm.samples import labelled_texts
 from logtally.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from logtally.llm.shingle_join import link_documents
 from logtally.llm.token_counts import count_tokens
+from logtally.llm.toxicity import SAMPLE_TEXTS as TOXICITY_SAMPLE
+from logtally.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 from logtally.sources.tables import table_path
 
 #: Texts with more tokens do not fit the context window that the token report plans for.
@@ -94,3 +99,33 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document: crc32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
+    """A model fitted on labelled documents, without the fold that is held out for judging it."""
+    labels = _table(spark, tables_dir, "labels", "doc_id", F.col("toxic").alias("label"))
+    return fit_toxicity(labelled_texts(labels.where(_fold(5) != 0), docs, TOXICITY_SAMPLE))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, and whether its label was kept from the model."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    score = toxicity_score("text", toxicity_model(spark, tables_dir, docs))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document by its text, and whether the models could have seen it."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    labels = _table(spark, tables_dir, "documents", "doc_id", F.col("lang").alias("label"))
+    sample = labelled_texts(labels.where(_fold(4) != 2), docs, LANGUAGE_SAMPLE)
+    found = identify_language(docs, fit_languages(sample)).alias("found")
+    return docs.select("doc_id", (_fold(4) == 2).alias("held_out"), found).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
+    )
