@@ -14,7 +14,6 @@ import base64
 import heapq
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +45,7 @@ class BytePairCodec:
         self.tokens = dict(zip(ranks.values(), ranks))
         self._settled: dict[tuple[int, int], bool] = {}
         self._short: dict[bytes, list[int]] = {}
-        self.memo = PieceMemo(self.encode_piece, lambda parts: list(chain.from_iterable(parts)))
+        self.memo = PieceMemo(lambda p: array("i", self.encode_piece(p)).tobytes(), b"".join)
 
     def _merge(self, data: bytes) -> list[int]:
         """The encoding of a stretch in one go: merge the lowest-ranked neighbours, leftmost first."""
@@ -114,12 +113,9 @@ class BytePairCodec:
         middle = len(data) // 2
         return self.join(self.encode_piece(data[:middle]), self.encode_piece(data[middle:]))
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text; special tokens are ordinary text."""
-        ids = array("i")
-        for part in self.memo.over(text):
-            ids.extend(part)
-        return ids
+        return np.frombuffer(b"".join(self.memo.over(text)), dtype=np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes of a sequence of ids."""
@@ -142,11 +138,10 @@ def encode_text(text: Column | str, ranks_path: str) -> Column:
 
     @F.arrow_udf(returnType=ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        codec, ends, ids = _codec(ranks_path), np.zeros(len(texts) + 1, dtype=np.int32), array("i")
-        for i, text in enumerate(texts):
-            ids.extend(codec.encode(text.as_py() or ""))
-            ends[i + 1] = len(ids)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(ids, dtype=np.int32))
+        codec = _codec(ranks_path)
+        ids = [np.zeros(0, dtype=np.int32), *(codec.encode(text.as_py() or "") for text in texts)]
+        ends = np.cumsum([len(i) for i in ids]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(ids))
 
     return encode(text)
 

@@ -11,6 +11,7 @@ from logtally.llm.byte_pair import decode_tokens, encode_text
 from logtally.llm.decontamination import find_items
 from logtally.llm.language_id import SAMPLE_TEXTS as LANGUAGE_SAMPLE
 from logtally.llm.language_id import fit_languages, identify_language
+from logtally.llm.main_text import fit_labeller, main_text
 from logtally.llm.samples import labelled_texts
 from logtally.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from logtally.llm.shingle_join import link_documents
@@ -129,3 +130,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", (_fold(4) == 2).alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = _table(spark, tables_dir, "pages", "page_id", "url", "html")
+    text = main_text("html", fit_labeller(pages)).alias("text")
+    return pages.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))

@@ -33,9 +33,9 @@ SHINGLE_WORDS = 5
 #: Least Jaccard similarity of linked texts, in percent.
 LEAST_PERCENT = 80
 #: Shingles that one task inverts at a time.
-BUCKET_SHINGLES = 3_000_000
+BUCKET_SHINGLES = 1_500_000
 #: Shingles that a task gathers before it deals them out.
-GATHERED_SHINGLES = 2_000_000
+GATHERED_SHINGLES = 1_000_000
 #: Sets of a block searched for first, and sets of a block that one task holds.
 FIRST_QUERIES = 8
 BLOCK_SETS = 3000

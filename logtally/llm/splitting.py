@@ -11,7 +11,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Results kept per task; the memory is dropped and refilled when it is full.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 250_000
 #: Longer stretches are rare and not worth keeping.
 MEMO_LENGTH = 64
 
