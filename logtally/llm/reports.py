@@ -12,6 +12,7 @@ from logtally.llm.decontamination import find_items
 from logtally.llm.language_id import SAMPLE_TEXTS as LANGUAGE_SAMPLE
 from logtally.llm.language_id import fit_languages, identify_language
 from logtally.llm.main_text import fit_labeller, main_text
+from logtally.llm.neighbours import nearest_neighbours
 from logtally.llm.samples import labelled_texts
 from logtally.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from logtally.llm.shingle_join import link_documents
@@ -137,3 +138,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages", "page_id", "url", "html")
     text = main_text("html", fit_labeller(pages)).alias("text")
     return pages.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, searched for among all."""
+    vectors = _table(
+        spark, tables_dir, "embeddings", F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
+    )
+    found = nearest_neighbours(vectors, vectors.where("id % 100 = 0"))
+    return found.withColumnRenamed("id", "vec_id")
