@@ -26,7 +26,7 @@ from logtally.llm.splitting import PieceMemo
 #: Stretches up to this length are encoded in one go, and remembered.
 LEAF_BYTES = 6
 #: Encodings of leaves and seams kept per task; dropped and refilled when full.
-SHORT_ENTRIES = 200_000
+SHORT_ENTRIES = 400_000
 #: Tokens that a leaf of the decoding tree holds.
 LEAF_TOKENS = 4096
 

@@ -11,7 +11,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Results kept per task; the memory is dropped and refilled when it is full.
-MEMO_ENTRIES = 250_000
+MEMO_ENTRIES = 400_000
 #: Longer stretches are rare and not worth keeping.
 MEMO_LENGTH = 64
 
@@ -20,6 +20,17 @@ _pieces = regex.compile(SPLIT_PATTERN).findall
 _joined_space = re.compile(r"\s (?:\s|\Z)").search
 
 
+def _pieces_of(stretch: str) -> list[str]:
+    """The pieces of a stretch; most are a word, perhaps with one sign after it."""
+    if not stretch:
+        return []
+    if stretch[1:].isalpha() and (stretch[0] == " " or stretch[0].isalpha()):
+        return [stretch]
+    if stretch[-1] in ".,;:!?" and stretch[0] == " " and stretch[1:-1].isalpha():
+        return [stretch[:-1], stretch[-1]]
+    return _pieces(stretch)
+
+
 class PieceMemo(dict):
     """Maps a stretch of text to what `encode` makes of its pieces, joined by `combine`.
 
@@ -44,7 +55,7 @@ class PieceMemo(dict):
         return value
 
     def __missing__(self, stretch: str):
-        value = self.combine(map(self._piece, _pieces(stretch)))
+        value = self.combine(map(self._piece, _pieces_of(stretch)))
         if len(stretch) <= MEMO_LENGTH:
             if len(self) >= MEMO_ENTRIES:
                 self.clear()
