@@ -30,7 +30,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         df = spark.read.schema(schema).parquet(path)
         df.columns
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -15,6 +15,7 @@ per partition.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import numpy as np
@@ -30,11 +31,21 @@ from logtally.operators import counts as C
 from logtally.operators import offsets as O
 from logtally.operators.messages import decode_messages, distinct_records, explode_tokens
 from logtally.operators.stores import add_to_counters
-from logtally.streaming.commits import CommitLog
+from logtally.streaming.commits import CommitLog, read_or_empty
 from logtally.streaming.stores import VersionedTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
+ECHO_SCHEMA = T.StructType(
+    [
+        T.StructField("group_id", T.StringType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 
 def _start(
     stream: DataFrame,
@@ -415,8 +426,10 @@ def resumable_echo(
     without an entry start at their earliest record. A corrupt stored value, or a kv start
     below the partition's log start (``partitions``), fails the job before it reads. Each
     micro-batch echoes the records at or above the positions, each once, writes them to
-    ``output/epoch=<id>``, then stores each read partition's next offset.
+    ``output/run=<checkpoint>/epoch=<id>``, then stores each read partition's next offset. A new
+    checkpoint counts epochs from 0 again, so its output has a folder of its own.
     """
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def positions_now() -> DataFrame:
         current = store.read()
@@ -439,7 +452,7 @@ def resumable_echo(
                 F.lit(group_id).alias("group_id"), "topic", "partition", "offset",
                 decode_utf8("value").alias("value"),
             )
-            echoed.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+            echoed.write.mode("overwrite").parquet(f"{output}/run={run}/epoch={epoch_id}")
             if echo:
                 _echo_partitions(echoed)
             advanced = _advanced(records)
@@ -453,7 +466,8 @@ def resumable_echo(
 
 
 def read_echo(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("group_id", "topic", "partition", "offset", "value")
+    """Everything a group has echoed into a folder; no rows if it had nothing to echo yet."""
+    return read_or_empty(spark, output, ECHO_SCHEMA).select(*ECHO_SCHEMA.names)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -31,17 +31,18 @@ def read_log_stream(
     return reader.parquet(path)
 
 
-def kafka_starting_offsets(positions: dict[tuple[str, int], int], topics: list[str]) -> str:
+def kafka_starting_offsets(
+    positions: dict[tuple[str, int], int], partitions: list[tuple[str, int]]
+) -> str:
     """The ``startingOffsets`` JSON for Kafka from stored positions.
 
-    ``positions`` maps (topic, partition) to the next offset to read. Kafka's source needs
-    every partition it should read listed; partitions without a stored offset are left to
-    the ``earliest`` default by using -2.
+    ``positions`` maps (topic, partition) to the next offset to read. Kafka's source needs every
+    partition of the subscribed topics, which ``partitions`` lists; those without a stored
+    offset get -2, the earliest record. Positions of other partitions are left out.
     """
-    spec: dict[str, dict[str, int]] = {t: {} for t in topics}
-    for (topic, partition), offset in positions.items():
-        if topic in spec:
-            spec[topic][str(partition)] = int(offset)
+    spec: dict[str, dict[str, int]] = {}
+    for topic, partition in partitions:
+        spec.setdefault(topic, {})[str(partition)] = int(positions.get((topic, partition), -2))
     return json.dumps(spec, sort_keys=True)
 
 

@@ -225,10 +225,11 @@ def test_counter_store_increment_adds_and_commits(spark):
 
 
 def test_kafka_reader_options():
-    opts = kafka_options("b1:9092,b2:9092", ["t", "u"], kafka_starting_offsets({("t", 0): 5, ("x", 1): 9}, ["t", "u"]))
+    start = kafka_starting_offsets({("t", 0): 5, ("x", 1): 9}, [("t", 0), ("t", 1), ("u", 0)])
+    opts = kafka_options("b1:9092,b2:9092", ["t", "u"], start)
     assert opts["subscribe"] == "t,u"
     assert opts["failOnDataLoss"] == "true"
-    assert opts["startingOffsets"] == '{"t": {"0": 5}, "u": {}}'
+    assert opts["startingOffsets"] == '{"t": {"0": 5, "1": -2}, "u": {"0": -2}}'
 
 
 def test_push_increments_one_client_per_partition(spark):
