@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Default key prefix of word counters in the key-value store.
-DEFAULT_COUNTER_PREFIX = "wordcount:"
 # Separator of key-value offset keys.
 KV_SEPARATOR = ":"
 # Node-tree path of consumer offsets: /consumers/<group>/offsets/<topic>/<partition>. Patterns end
@@ -47,13 +45,13 @@ def digits_to_long(c: Column | str) -> Column:
 def strict_long(c: Column | str) -> Column:
     """Text as a 64-bit integer, failing the query on anything that is not a decimal integer.
 
-    Resuming jobs use this on the offsets they start from: a corrupt stored offset must stop
-    the job, not silently reset it.
+    Jobs use this on the offsets they start from and on the counters they add to: a corrupt stored
+    number must stop the job, not silently reset it.
     """
     t = _col(c)
     return F.when(
         F.regexp_like(t, F.lit(DIGITS_PATTERN)), t.cast("bigint")
-    ).otherwise(F.raise_error(F.concat(F.lit("corrupt stored offset: "), F.coalesce(t, F.lit("null")))))
+    ).otherwise(F.raise_error(F.concat(F.lit("corrupt stored number: "), F.coalesce(t, F.lit("null")))))
 
 
 def kv_offset_key(group: Column | str, topic: Column | str, partition: Column | str) -> Column:

@@ -48,56 +48,49 @@ def top_ranked(
     return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= limit)
 
 
-def running_updates(counts: DataFrame, by: list[str], batch: str = "batch_id") -> DataFrame:
+def running_updates(
+    counts: DataFrame, by: list[str], batch: str = "batch_id", prior: DataFrame | None = None
+) -> DataFrame:
     """Fold per-batch counts ``by + [batch, word, n]`` into running totals.
 
     One row per group, batch and word counted in that batch: ``total`` is the word's count
-    over the group's batches up to and including this one. Words absent from a batch emit
-    nothing there, as a stateful operator in update mode does.
+    over the group's batches up to and including this one, on top of its ``prior`` total
+    (``by + [word, total]``) if given. Words absent from a batch emit nothing there, as a
+    stateful operator in update mode does.
     """
+    if prior is not None:
+        before = prior.select(*by, F.lit(None).cast("bigint").alias(batch), "word", F.col("total").alias("n"))
+        counts = counts.select(*by, batch, "word", "n").unionByName(before)
     w = (
         Window.partitionBy(*by, "word")
-        .orderBy(batch)
+        .orderBy(F.col(batch).asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return counts.select(*by, batch, "word", F.sum("n").over(w).cast("bigint").alias("total"))
+    totals = counts.select(*by, batch, "word", F.sum("n").over(w).cast("bigint").alias("total"))
+    return totals if prior is None else totals.filter(F.col(batch).isNotNull())
 
 
 def running_snapshots(
-    counts: DataFrame, snapshots: DataFrame, by: list[str], batch: str = "batch_id"
+    updates: DataFrame, snapshots: DataFrame, by: list[str], batch: str = "batch_id"
 ) -> DataFrame:
     """Full running totals after every snapshot batch, as complete output mode emits them.
 
-    ``counts`` holds ``by + [batch, word, n]``; ``snapshots`` holds ``by + [batch]``, the
-    batches after which a snapshot is taken. Each word gets one row per snapshot batch at or
-    after its first batch, with its count over batches up to that one; words never expire.
+    ``updates`` holds ``by + [batch, word, total]`` as ``running_updates`` gives them;
+    ``snapshots`` holds ``by + [batch]``, the batches after which a snapshot is taken, those of
+    the updates among them. Each word gets one row per snapshot batch at or after its first
+    batch; words never expire.
 
-    Plan: per word its first batch; each group's snapshot batches as one sorted array (one row
-    per group, joined by key; adaptive execution broadcasts it when its measured size allows);
-    ``explode`` of the array's tail gives the placeholder rows; a running sum over
-    ``(group, word)`` ordered by batch fills them. No range join and no cross join.
+    Plan: only the updates are shuffled, to find each word's next one. A total then stands for
+    the slice of its group's sorted batch list before that next update, and ``explode`` of the
+    slice gives the rows where they are. No range join and no cross join.
     """
-    firsts = counts.groupBy(*by, "word").agg(F.min(batch).alias("_first"))
     batch_lists = snapshots.groupBy(*by).agg(F.array_sort(F.collect_set(batch)).alias("_batches"))
-    placeholders = firsts.join(batch_lists, by).select(
-        *by,
-        "word",
-        F.explode(F.filter("_batches", lambda b: b >= F.col("_first"))).alias(batch),
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(True).alias("_snap"),
-    )
-    facts = counts.select(*by, "word", batch, F.col("n").cast("bigint"), F.lit(False).alias("_snap"))
-    w = (
-        Window.partitionBy(*by, "word")
-        .orderBy(batch)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        placeholders.unionByName(facts)
-        .withColumn("total", F.sum("n").over(w))
-        .filter("_snap")
-        .select(*by, batch, "word", F.col("total").cast("bigint"))
-    )
+    following = F.lead(batch).over(Window.partitionBy(*by, "word").orderBy(batch))
+    spans = updates.select(*by, "word", "total", F.col(batch).alias("_from"), following.alias("_next"))
+    first = F.array_position("_batches", F.col("_from"))
+    after = F.coalesce(F.array_position("_batches", F.col("_next")), F.size("_batches") + 1)
+    standing = F.slice("_batches", first.cast("int"), (after - first).cast("int"))
+    return spans.join(batch_lists, by).select(*by, F.explode(standing).alias(batch), "word", "total")
 
 
 def vocabulary_growth(words: DataFrame, by: list[str], batch: str = "batch_id") -> DataFrame:

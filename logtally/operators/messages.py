@@ -64,11 +64,6 @@ def distinct_records(log: DataFrame, columns: list[str] | None = None) -> DataFr
     return out
 
 
-def with_text(df: DataFrame, source: str = "value", target: str = "text") -> DataFrame:
-    """Add the decoded body as ``target``."""
-    return df.withColumn(target, decode_utf8(source))
-
-
 def explode_tokens(
     df: DataFrame, keep: list[str], text: Column | str = "text", outer: bool = False
 ) -> DataFrame:

@@ -17,8 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Relative standard deviation that keeps a 5 % bound at five standard deviations.
-DISTINCT_WORDS_RSD = 0.01
 # HyperLogLog sketch size 2^14 (relative error about 0.8 %), mergeable across batches.
 HLL_LG_CONFIG_K = 14
 # Relative standard deviation that keeps a 2 % bound at four standard deviations.

@@ -7,10 +7,10 @@ before that leaves a delta that readers ignore and the replayed batch overwrites
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.keys import counter_key, decimal_text, digits_to_long
+from logtally.functions.keys import counter_key, decimal_text, digits_to_long, strict_long
 from logtally.operators.offsets import committed_seqs, small_side
 
 COMPACT_KEEP = 10
@@ -163,7 +163,7 @@ def counter_reconciliation(kv: DataFrame, totals: DataFrame, groups: DataFrame)
 def add_to_counters(kv: DataFrame, increments: DataFrame) -> DataFrame:
     """The store after adding ``increments`` (``key, n``) to counters, missing ones as 0.
 
-    Existing counter values must be decimal integers; the sum is written back in decimal and
+    Existing counter values must be decimal integers, else the query fails; the sum is written back in decimal and
     new keys get no expiry.
     """
     inc = increments.groupBy("key").agg(F.sum("n").cast("bigint").alias("_inc"))
@@ -171,13 +171,7 @@ def add_to_counters(kv: DataFrame, increments: DataFrame) -> DataFrame:
         "key",
         F.when(
             F.col("_inc").isNotNull(),
-            decimal_text(F.coalesce(digits_to_long("value"), F.lit(0)) + F.col("_inc")),
+            decimal_text(F.when(F.col("value").isNull(), 0).otherwise(strict_long("value")) + F.col("_inc")),
         ).otherwise(F.col("value")).alias("value"),
         "expires_at",
     )
-
-
-def latest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:
-    """The row with the largest ``order`` per key."""
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators import offsets as O
 from logtally.operators.messages import distinct_records
-from logtally.session import table_dir
+from logtally.session import scratch_dir
 from logtally.sources.tables import KV_STORE_SCHEMA, Tables
 from logtally.streaming.stores import VersionedTable
 
@@ -304,7 +304,7 @@ def migrate_zk_offsets_to_kv(spark: SparkSession, tables_dir: str, store_root: s
     folder by default); the returned DataFrame reads it.
     """
     t = Tables(spark, tables_dir)
-    store = VersionedTable(spark, store_root or table_dir(spark, "kv-store"), KV_STORE_SCHEMA)
+    store = VersionedTable(spark, store_root or scratch_dir(spark, "kv-store"), KV_STORE_SCHEMA)
     store.write(O.migrate_zk_offsets_to_kv(t.zk_nodes, t.kv_store))
     return store.read()
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from logtally.operators import stores as St
-from logtally.session import table_dir
+from logtally.session import scratch_dir
 from logtally.sources.tables import Tables
 from logtally.streaming.stores import VersionedTable
 
@@ -140,7 +140,7 @@ def compact_deltas(spark: SparkSession, tables_dir: str, store_root: str | None
     written; the returned DataFrame reads that version.
     """
     t = Tables(spark, tables_dir)
-    store = VersionedTable(spark, store_root or table_dir(spark, "compacted-deltas"), COMPACTED_SCHEMA)
+    store = VersionedTable(spark, store_root or scratch_dir(spark, "compacted-deltas"), COMPACTED_SCHEMA)
     store.write(St.compact_deltas(t.count_deltas, t.offset_commits))
     return store.read()
 

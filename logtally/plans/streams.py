@@ -1,4 +1,4 @@
-"""The streaming queries, run over the message_log table as a stream.
+"""Reports that streaming jobs make, run over the message_log table as a stream.
 
 The table is streamed where it lies. All of its files go into one micro-batch, so that the order of
 files cannot bring a later offset before an earlier one. Stores that jobs rewrite (node tree,
@@ -8,27 +8,21 @@ tables are read-only.
 
 from __future__ import annotations
 
-import tempfile
-import traceback
-
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.operators import counts as C
+from logtally.operators import offsets as O
+from logtally.operators.messages import distinct_records
 from logtally.operators.stores import compact_deltas
-from logtally.session import CHECKPOINT_DIR_CONF, scratch_dir
+from logtally.session import scratch_dir
 from logtally.sources.tables import KV_STORE_SCHEMA, ZK_NODES_SCHEMA, Tables, table_path
 from logtally.streaming import jobs as J
 from logtally.streaming.commits import CommitLog
 from logtally.streaming.sources import read_log_stream
 from logtally.streaming.stores import VersionedTable
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the session a checkpoint folder when none is configured (local runs only)."""
-    if not spark.conf.get(CHECKPOINT_DIR_CONF, None):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        spark.conf.set(CHECKPOINT_DIR_CONF, folder)
-        spark.sparkContext.setCheckpointDir(folder)
-
 
 def _groups(spark: SparkSession, sf_dir: str, condition) -> list:
     """Configured groups matching ``condition`` (the configuration table is small)."""
@@ -43,11 +37,11 @@ def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
 
 
 def _stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
     return read_log_stream(spark, table_path(sf_dir, "message_log"), max_files_per_trigger=None)
 
 
 def batch_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word counts of each delivery batch, for every group that counts batches."""
     frames = []
     for g in _groups(spark, sf_dir, F.col("job") == "batch_word_count"):
         out, cp = scratch_dir(spark, "bwc-out"), scratch_dir(spark, "bwc-cp")
@@ -63,6 +57,7 @@ def batch_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running totals per trigger, for every group that keeps them."""
     frames = []
     for g in _groups(spark, sf_dir, F.col("job") == "running_word_count"):
         out, cp = scratch_dir(spark, "rwc-out"), scratch_dir(spark, "rwc-cp")
@@ -77,6 +72,20 @@ def running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _union(frames, empty)
 
 
+def running_counts_snapshot(
+    spark: SparkSession, sf_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """After every batch of a topic, the running total of every word seen so far.
+
+    A streaming job keeps the totals in its checkpoint. Given the output and checkpoint folders of
+    an earlier call, it reads only what is new and goes on from there.
+    """
+    output, checkpoint = output or scratch_dir(spark, "totals-out"), checkpoint or scratch_dir(spark, "totals-cp")
+    J.run(J.topic_running_counts(_stream(spark, sf_dir), output, checkpoint, available_now=True))
+    snapshots = Tables(spark, sf_dir).message_log.select("topic", "batch_id").distinct()
+    return C.running_snapshots(J.read_topic_running_counts(spark, output), snapshots, ["topic"])
+
+
 def _echo(spark: SparkSession, sf_dir: str, layout: str) -> DataFrame:
     t = Tables(spark, sf_dir)
     schema = ZK_NODES_SCHEMA if layout == "zk" else KV_STORE_SCHEMA
@@ -92,24 +101,32 @@ def _echo(spark: SparkSession, sf_dir: str, layout: str) -> DataFrame:
                 groups=t.group_configs, partitions=t.topic_partitions,
                 interval_ms=g["interval_ms"], available_now=True,
             )
-            J.run(q)
-        except Exception:
-            print(f"group {g['group_id']} failed:\n{traceback.format_exc(limit=1)}")
+        except PySparkException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            print(f"group {g['group_id']} cannot resume: {error}")
             continue
+        J.run(q)
         frames.append(J.read_echo(spark, out))
     empty = spark.createDataFrame([], "group_id string, topic string, partition int, offset bigint, value string")
     return _union(frames, empty)
 
 
 def resumable_echo_zk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bodies that each echoing group reads from its offsets in the node tree."""
     return _echo(spark, sf_dir, "zk")
 
 
 def resumable_echo_kv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bodies that each echoing group reads from its offsets in the key-value store.
+
+    A group whose stored offsets are corrupt or below the log start reads nothing.
+    """
     return _echo(spark, sf_dir, "kv")
 
 
 def durable_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Exact word totals of every group with an offset table, resumed from its commits."""
     t = Tables(spark, sf_dir)
     frames = []
     for g in _groups(spark, sf_dir, F.col("offset_layout") == "table"):
@@ -129,6 +146,7 @@ def durable_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def counter_store_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The key-value store after the groups that count in it have read the log."""
     t = Tables(spark, sf_dir)
     store = VersionedTable(spark, scratch_dir(spark, "kv-store"), KV_STORE_SCHEMA)
     store.write(t.kv_store)
@@ -150,10 +168,6 @@ def commit_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     above its positions are appended as one write (the commit), one group at a time; the
     appended rows are read back.
     """
-    from logtally.operators import offsets as O
-    from logtally.operators.messages import distinct_records
-
-    ensure_checkpoint_dir(spark)
     t = Tables(spark, sf_dir)
     frames = []
     for g in _groups(spark, sf_dir, F.col("offset_layout") == "table"):
@@ -229,6 +243,7 @@ def counter_increments_after_failure(spark: SparkSession, sf_dir: str) -> DataFr
 
 
 def archive_message_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log as decoded records, each once, without invalid UTF-8."""
     log = CommitLog(spark, scratch_dir(spark, "archive"), J.ARCHIVE_GROUP)
     q = J.archive_message_log(_stream(spark, sf_dir), log, scratch_dir(spark, "archive-cp"), available_now=True)
     J.run(q)
@@ -236,6 +251,7 @@ def archive_message_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_earliest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every delivered row, from each partition's earliest."""
     out = scratch_dir(spark, "earliest-out")
     J.run(J.read_earliest(_stream(spark, sf_dir), out, scratch_dir(spark, "earliest-cp"), available_now=True))
     return J.read_output(
@@ -244,6 +260,7 @@ def read_earliest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows that each group started at the latest position is given."""
     frames = []
     cond = (F.col("start_from") == "latest") & F.col("first_batch_id").isNotNull()
     for g in _groups(spark, sf_dir, cond):

@@ -183,14 +183,6 @@ def update_state_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.running_updates(counts, ["topic"])
 
 
-def running_counts_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After every batch of a topic, the running total of every word seen so far."""
-    log = Tables(spark, tables_dir).message_log
-    counts = batch_counts(spark, tables_dir)
-    snapshots = log.select("topic", "batch_id").distinct()
-    return C.running_snapshots(counts, snapshots, ["topic"])
-
-
 def consumed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of the records each table-layout group has consumed (below its position)."""
     t = Tables(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,9 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep streaming checkpoints and intermediate tables there because every executor and a
-    restarted driver can reach it; a machine-local folder would not survive a lost executor.
+    restarted driver can reach it; a machine-local folder would not survive a lost executor. Only
+    a session in local mode gets a new temporary folder where none is named.
     """
     root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(CHECKPOINT_DIR_CONF, root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at a folder shared by the cluster"
@@ -67,13 +73,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def table_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder for a table a report writes.
-
-    Under the shared checkpoint folder when the cluster names one, else under the session's
-    warehouse folder (``spark.sql.warehouse.dir``), where Spark itself writes managed tables.
-    """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

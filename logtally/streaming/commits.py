@@ -111,9 +111,10 @@ class CommitLog:
         """Rows of output ``name`` whose seq was committed, with a ``seq`` column.
 
         ``schema`` (including ``seq`` and any folder-partition columns such as ``topic``) pins
-        the column types instead of inferring them from folder names.
+        the column types instead of inferring them from folder names, and gives no rows where
+        nothing was written yet.
         """
         seqs = self.offsets().select("seq").distinct()
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        out = reader.parquet(self.output_path(name))
+        path = self.output_path(name)
+        out = self.spark.read.parquet(path) if schema is None else read_or_empty(self.spark, path, schema)
         return out.join(seqs, "seq", "left_semi")

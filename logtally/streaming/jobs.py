@@ -18,12 +18,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logtally.functions.keys import kv_offset_key, strict_long, zk_offset_path
 from logtally.functions.text import decode_utf8, is_valid_utf8, tokenize
@@ -32,7 +29,7 @@ from logtally.operators import offsets as O
 from logtally.operators.messages import decode_messages, distinct_records, explode_tokens
 from logtally.operators.stores import add_to_counters
 from logtally.streaming.commits import CommitLog, read_or_empty
-from logtally.streaming.stores import VersionedTable
+from logtally.streaming.stores import VersionedTable, push_increments
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -188,39 +185,73 @@ def read_batch_word_count(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Running totals in Spark state
 
-RUNNING_OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("group_id", T.StringType()),
-        T.StructField("trigger_id", T.LongType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-RUNNING_STATE_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
 
 
-def fold_running_total(key, batches, state):
-    """Fold one word's tokens of a micro-batch into its running total.
+class _StoredTotals:
+    """Total per word after each micro-batch, kept in the job's checkpoint folder.
 
-    Emits one row per trigger of the micro-batch in which the word occurred, with the total up
-    to and including that trigger. Works on the trigger column's numpy array; tokens arrive in
-    chunks, and only per-trigger counts are held.
+    Micro-batch n adds to the totals after n - 1 and writes those after n, so one that Spark
+    replays gives the same totals again. Older totals that this run wrote are emptied.
     """
-    group_id, word = key
-    chunks = [pdf["trigger_id"].to_numpy() for pdf in batches]
-    if not chunks:
-        return
-    triggers = chunks[0] if len(chunks) == 1 else np.concatenate(chunks)
-    if triggers.size == 0:
-        return
-    ids, counts = np.unique(triggers, return_counts=True)
-    prior = state.get[0] if state.exists else 0
-    totals = np.cumsum(counts, dtype=np.int64) + np.int64(prior)
-    state.update((int(totals[-1]),))
-    n = ids.size
-    yield pd.DataFrame(
-        {"group_id": [group_id] * n, "trigger_id": ids.astype(np.int64), "word": [word] * n, "total": totals}
-    )
+
+    def __init__(self, checkpoint: str, by: list[str]):
+        self.root = f"{checkpoint.rstrip('/')}/totals"
+        self.by = by
+        self.schema = ", ".join([*(f"{c} string" for c in by), "word string, total bigint"])
+        self.written: set[int] = set()
+
+    def before(self, spark: SparkSession, epoch_id: int) -> DataFrame:
+        if epoch_id == 0:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.root}/epoch={epoch_id - 1}")
+
+    def add(self, updates: DataFrame, epoch_id: int) -> None:
+        spark = updates.sparkSession
+        rows = self.before(spark, epoch_id).unionByName(updates.select(*self.by, "word", "total"))
+        totals = rows.groupBy(*self.by, "word").agg(F.max("total").alias("total"))
+        totals.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch_id}")
+        self.written.add(epoch_id)
+        if epoch_id - 2 in self.written:
+            spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
+                f"{self.root}/epoch={epoch_id - 2}"
+            )
+            self.written.remove(epoch_id - 2)
+
+
+def _write_running_updates(
+    tokens: DataFrame, by: list[str], step: str, stored: _StoredTotals, output: str, epoch_id: int
+) -> DataFrame:
+    """Write the running totals that a micro-batch's tokens raise, and read them back."""
+    counts = C.count_words(tokens, [*by, step])
+    path = f"{output}/epoch={epoch_id}"
+    prior = stored.before(tokens.sparkSession, epoch_id)
+    C.running_updates(counts, by, step, prior).write.mode("overwrite").parquet(path)
+    written = tokens.sparkSession.read.parquet(path)
+    stored.add(written, epoch_id)
+    return written
+
+
+def topic_running_counts(
+    stream: DataFrame, output: str, checkpoint: str, interval_ms: int = 5000, available_now: bool = False
+):
+    """Running total per topic and word after each delivery batch, in update rows.
+
+    Rows ``topic, batch_id, word, total`` for the words that a batch holds. The totals are in the
+    checkpoint folder, so a restart on it goes on from them.
+    """
+    stored = _StoredTotals(checkpoint, ["topic"])
+
+    def process(df: DataFrame, epoch_id: int) -> None:
+        tokens = explode_tokens(decode_messages(_with_batch(df, epoch_id)), ["topic", "batch_id"], "value")
+        _write_running_updates(tokens, ["topic"], "batch_id", stored, output, epoch_id)
+
+    return _start(stream, process, checkpoint, interval_ms, available_now, "topic_running_counts")
+
+
+def read_topic_running_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Update rows per topic, batch and word; a batch split over micro-batches keeps its last total."""
+    rows = spark.read.parquet(output)
+    return rows.groupBy("topic", "batch_id", "word").agg(F.max("total").alias("total"))
 
 
 class _Leaderboard:
@@ -255,54 +286,49 @@ def running_word_count(
     batch_ms: int = 5000,
     mode: str = "fold",
 ):
-    """Running total per word since the group started, kept in the checkpoint's state store.
+    """Running total per word since the group started, kept in the checkpoint folder.
 
     Rows ``group_id, trigger_id, word, total`` are emitted for the words whose count rose in a
     trigger; the full snapshot after t is each word's latest row at or before t, and the top
     ``preview_rows`` of that snapshot are printed per trigger. Restarting on the same checkpoint
-    resumes the totals; a new checkpoint starts from zero. Use the RocksDB state store
-    provider for large vocabularies.
+    resumes the totals; a new checkpoint starts from zero and needs an output folder of its own.
 
     ``mode="fold"`` takes triggers from the data: trigger t holds the delivery batches with
     ``batch_id * batch_ms div interval_ms = t``, and one micro-batch may hold several triggers
-    (a replay or a catch-up); a per-word state function folds them in order. ``mode="aggregate"``
-    is for live streams where every micro-batch is one processing-time trigger: a built-in
-    streaming aggregation keeps the totals and the trigger id is the micro-batch's time
-    divided by the interval, with no Python in the path.
+    (a replay or a catch-up). Rows without a delivery batch, as Kafka gives them, belong to the
+    trigger of their micro-batch's time. Each micro-batch counts its words per trigger and adds
+    them to the stored totals, which are rewritten. ``mode="aggregate"`` is for live streams with
+    large vocabularies, where every micro-batch is one processing-time trigger: a streaming
+    aggregation updates only the touched words in the state store.
     """
     rows = stream.filter(F.col("topic").isin(topics))
     if start_batch is not None:
         rows = rows.filter(F.col("batch_id") >= F.lit(start_batch))
-    if mode == "aggregate":
-        trigger = F.floor(F.unix_millis(F.current_timestamp()) / F.lit(interval_ms)).cast("bigint")
-    else:
-        trigger = F.floor(F.col("batch_id") * F.lit(batch_ms) / F.lit(interval_ms)).cast("bigint")
+    now = F.unix_millis(F.current_timestamp())
+    delivered = now if mode == "aggregate" else F.coalesce(F.col("batch_id") * F.lit(batch_ms), now)
+    trigger = F.floor(delivered / F.lit(interval_ms)).cast("bigint")
     tokens = rows.select(
         F.lit(group_id).alias("group_id"),
         trigger.alias("trigger_id"),
         F.explode(tokenize(decode_utf8("value"))).alias("word"),
     )
     if mode == "aggregate":
-        updates = tokens.groupBy("group_id", "word").agg(
+        tokens = tokens.groupBy("group_id", "word").agg(
             F.count(F.lit(1)).alias("total"), F.max("trigger_id").alias("trigger_id")
         ).select("group_id", "trigger_id", "word", "total")
-    else:
-        updates = tokens.groupBy("group_id", "word").applyInPandasWithState(
-            fold_running_total,
-            RUNNING_OUTPUT_SCHEMA,
-            RUNNING_STATE_SCHEMA,
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+    stored = _StoredTotals(checkpoint, ["group_id"])
     board = _Leaderboard(preview_rows)
     restored = {"done": False}
 
     def process(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        df.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+        if mode == "aggregate":
+            df.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
+            written = spark.read.parquet(f"{output}/epoch={epoch_id}")
+        else:
+            written = _write_running_updates(df, ["group_id"], "trigger_id", stored, output, epoch_id)
         if not preview_rows:
             return
-        written = spark.read.parquet(f"{output}/epoch={epoch_id}")
         if not restored["done"]:
             restored["done"] = True
             earlier = spark.read.parquet(output).filter(F.col("epoch") < F.lit(epoch_id))
@@ -317,7 +343,8 @@ def running_word_count(
             _print_preview(f"Trigger: {t} ({group_id})", board.merge(per_trigger[t]), ["word", "total"])
 
     return _start(
-        updates, process, checkpoint, interval_ms, available_now, f"running_word_count_{group_id}", "update"
+        tokens, process, checkpoint, interval_ms, available_now, f"running_word_count_{group_id}",
+        "update" if mode == "aggregate" else "append",
     )
 
 
@@ -386,20 +413,15 @@ def commit_kv(kv: DataFrame, group_id: str, advanced: DataFrame) -> DataFrame:
 
 
 def _echo_partitions(records: DataFrame) -> None:
-    """Print bodies in offset order within each partition.
-
-    Range partitioning on (topic, partition, offset) keeps each task's rows contiguous and
-    ordered, and splits a hot partition over several tasks instead of one.
-    """
+    """Print bodies in offset order within each partition, which one task therefore prints."""
 
     def show(rows) -> None:
         for r in rows:
             print(r["value"])
 
-    n = max(1, records.sparkSession.sparkContext.defaultParallelism)
     (
         records.select("topic", "partition", "offset", "value")
-        .repartitionByRange(n, "topic", "partition", "offset")
+        .repartition("topic", "partition")
         .sortWithinPartitions("topic", "partition", "offset")
         .foreachPartition(show)
     )
@@ -474,6 +496,16 @@ def read_echo(spark: SparkSession, output: str) -> DataFrame:
 # Durable totals: per-commit deltas plus offsets, exactly once
 
 
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("group_id", T.StringType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("seq", T.LongType()),
+    ]
+)
+
+
 def durable_word_count(
     stream: DataFrame,
     group_id: str,
@@ -521,7 +553,7 @@ def durable_word_count(
 
 def durable_totals(log: CommitLog) -> DataFrame:
     """``group_id, word, total`` from the committed deltas, words with total > 0."""
-    deltas = log.committed_output("deltas").filter(F.col("group_id") == log.group_id)
+    deltas = log.committed_output("deltas", DELTA_SCHEMA).filter(F.col("group_id") == log.group_id)
     return (
         deltas.groupBy("group_id", "word")
         .agg(F.sum("n").cast("bigint").alias("total"))
@@ -533,6 +565,16 @@ def durable_totals(log: CommitLog) -> DataFrame:
 # Counters in a key-value store, at least once
 
 
+def _log_partitions(counts: DataFrame) -> None:
+    """Print each partition's words and counts, sorted by word."""
+
+    def show(rows) -> None:
+        for r in rows:
+            print(f"{r['topic']}/{r['partition']}: ({r['word']},{r['n']})")
+
+    counts.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "word").foreachPartition(show)
+
+
 def counter_store_increment(
     stream: DataFrame,
     group_id: str,
@@ -545,6 +587,7 @@ def counter_store_increment(
     available_now: bool = False,
     log_partitions: bool = True,
     on_step: Callable[[str, int], None] | None = None,
+    client_factory: Callable[[], object] | None = None,
 ):
     """Add each batch's word counts to ``<prefix><word>`` counters, then commit kv offsets.
 
@@ -553,7 +596,8 @@ def counter_store_increment(
     counters incremented (missing ones created); each partition's word counts logged; then
     the next offset keys written. The two writes are separate, so a crash between them counts
     the batch again on restart (at-least-once, like increments to an external store).
-    ``on_step(step, epoch_id)`` is called after the ``counters`` and ``offsets`` writes.
+    ``on_step(step, epoch_id)`` is called after the ``counters`` and ``offsets`` writes. With a
+    ``client_factory`` (see ``push_increments``) the increments go to an external store instead.
     """
 
     def process(df: DataFrame, epoch_id: int) -> None:
@@ -566,17 +610,14 @@ def counter_store_increment(
             words = explode_tokens(records, ["topic", "partition"], decode_utf8("value"))
             per_partition = C.count_words(words, ["topic", "partition"]).persist()
             if log_partitions:
-                pairs = C.sorted_pairs(per_partition, ["topic", "partition"])
-
-                def show(rows) -> None:
-                    for r in rows:
-                        print(f"{r['topic']}/{r['partition']}: " + ", ".join(f"({p['word']},{p['n']})" for p in r["counts"]))
-
-                pairs.foreachPartition(show)
+                _log_partitions(per_partition)
             increments = per_partition.groupBy("word").agg(F.sum("n").alias("n")).select(
                 F.concat(F.lit(prefix), F.col("word")).alias("key"), "n"
             )
-            store.write(add_to_counters(current, increments))
+            if client_factory:
+                push_increments(increments, client_factory)
+            else:
+                store.write(add_to_counters(current, increments))
             per_partition.unpersist()
             if on_step:
                 on_step("counters", epoch_id)

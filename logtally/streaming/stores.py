@@ -20,12 +20,17 @@ _VERSION_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
 
 
 class VersionedTable:
-    """A table whose every write is a new, atomically published version."""
+    """A table whose every write is a new, atomically published version.
+
+    The version before the latest stays for readers that still use it; older ones that this
+    object wrote are emptied.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.written: list[int] = []
 
     def latest_version(self) -> int | None:
         versions = read_or_empty(self.spark, f"{self.root}/_versions", _VERSION_SCHEMA)
@@ -46,6 +51,10 @@ class VersionedTable:
         self.spark.createDataFrame([(version,)], _VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_versions"
         )
+        self.written.append(version)
+        while self.written[0] < version - 1:
+            old = self.written.pop(0)
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.root}/v={old}")
         return version
 
 

@@ -11,6 +11,7 @@ import brute
 from conftest import data_dir
 from logtally.plans import records as pr
 from logtally.plans import sketches as ps
+from logtally.plans import streams as cs
 from logtally.plans import words as pw
 
 DATASETS = ["sf0.01", "odd"]
@@ -91,7 +92,7 @@ def test_vocabulary_growth(spark, dataset):
 def test_running_counts_snapshot_small(spark):
     folder = data_dir("sf0.001")
     log = brute.load(folder, "message_log")
-    df = pw.running_counts_snapshot(spark, folder)
+    df = cs.running_counts_snapshot(spark, folder)
     assert rows_of(df) == brute.running_snapshots(log)
 
 

@@ -10,7 +10,8 @@ import pytest
 import brute
 from conftest import data_dir
 
-from _checks.logtally import streams as cs
+from logtally.plans import streams as cs
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):

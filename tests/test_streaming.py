@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.operators.stores import add_to_counters
+from logtally.plans.streams import running_counts_snapshot
 from logtally.session import scratch_dir
 from logtally.sources.tables import KV_STORE_SCHEMA, MESSAGE_LOG_SCHEMA, ZK_NODES_SCHEMA
 from logtally.streaming import jobs as J
@@ -88,6 +91,25 @@ def test_running_totals_aggregate_mode(spark):
     assert final == {"a": 3, "b": 2, "c": 2, "d": 1, "": 1}
 
 
+def test_rows_without_delivery_batch_belong_to_the_present_trigger(spark):
+    src, out, cp = (scratch_dir(spark, n) for n in ("src", "out", "cp"))
+    add_batches(spark, src, [[msg("t", 0, 0, "a " * 5000 + "b", None)]])
+    J.run(J.running_word_count(read_log_stream(spark, src), "g", ["t"], out, cp, interval_ms=5000, available_now=True))
+    rows = J.read_running_word_count(spark, out).collect()
+    assert {(r["word"], r["total"]) for r in rows} == {("a", 5000), ("b", 1)}
+    assert all(abs(r["trigger_id"] * 5 - time.time()) < 3600 for r in rows)
+
+
+def test_snapshots_go_on_from_their_checkpoint(spark):
+    folder, out, cp = (scratch_dir(spark, n) for n in ("tables", "out", "cp"))
+    add_batches(spark, f"{folder}/message_log.parquet", FOUR_BATCHES[:1])
+    first = {("t", 0, "a", 2), ("t", 0, "b", 2), ("t", 0, "c", 1)}
+    assert rows_of(running_counts_snapshot(spark, folder, out, cp)) == first
+    add_batches(spark, f"{folder}/message_log.parquet", FOUR_BATCHES[3:])
+    later = {("t", 3, "a", 2), ("t", 3, "b", 2), ("t", 3, "c", 2)}
+    assert rows_of(running_counts_snapshot(spark, folder, out, cp)) == first | later
+
+
 # A log with a replayed record (offset 1 again in batch 1), a repeated row, a null body and a
 # blank body, over two partitions.
 DURABLE_BATCHES = [
@@ -224,6 +246,16 @@ def test_counter_store_increment_adds_and_commits(spark):
     }
 
 
+def test_corrupt_counter_fails(spark):
+    kv = spark.createDataFrame([("wordcount:x", "1O", None)], KV_STORE_SCHEMA)
+    with pytest.raises(Exception, match="corrupt stored number"):
+        add_to_counters(kv, spark.createDataFrame([("wordcount:x", 1)], "key string, n long")).collect()
+
+
+def test_group_without_deltas_has_no_totals(spark):
+    assert totals(CommitLog(spark, scratch_dir(spark, "durable"), "g")) == {}
+
+
 def test_kafka_reader_options():
     start = kafka_starting_offsets({("t", 0): 5, ("x", 1): 9}, [("t", 0), ("t", 1), ("u", 0)])
     opts = kafka_options("b1:9092,b2:9092", ["t", "u"], start)
