@@ -3,19 +3,15 @@
 Distinct counts use Spark's HyperLogLog sketches (``approx_count_distinct``, or
 ``hll_sketch_agg`` where sketches are merged across groups) and quantiles its
 Greenwald-Khanna summary (``percentile_approx``); both merge partial sketches map-side.
-Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most ``k`` counters per
-group, the summaries are summed by a shuffle whose size is bounded by ``k`` per task, and every
-estimate undercounts by at most N / (k + 1).
+Heavy hitters use its frequent-items sketch (``approx_top_k``), of a fixed size per task and group.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # HyperLogLog sketch size 2^14 (relative error about 0.8 %), mergeable across batches.
 HLL_LG_CONFIG_K = 14
@@ -46,50 +42,6 @@ def approx_quantiles(
     ).select(*by, F.col("q").cast("double"), F.col("value").cast("bigint"))
 
 
-def _misra_gries(counts: pd.Series, k: int) -> pd.Series:
-    """Reduce a count series to at most ``k`` counters, subtracting the (k+1)-th largest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
-def heavy_hitter_summaries(words: DataFrame, by: str, k: int) -> DataFrame:
-    """Per task and group, a Misra-Gries summary of ``word`` with at most ``k`` counters.
-
-    ``words`` holds one row per token with columns ``by`` and ``word``. Each Arrow batch is
-    counted with pandas and folded into the task's summary, so a task's memory stays at
-    ``k`` counters per group plus one batch. Also emits each task's token count per group,
-    as the row with a null word.
-    """
-    schema = T.StructType(
-        [
-            T.StructField(by, T.StringType()),
-            T.StructField("word", T.StringType()),
-            T.StructField("n", T.LongType()),
-        ]
-    )
-
-    def summarise(batches):
-        summaries: dict[str, pd.Series] = {}
-        totals: dict[str, int] = {}
-        for pdf in batches:
-            for group, part in pdf.groupby(by, sort=False):
-                counts = part["word"].value_counts(sort=False)
-                totals[group] = totals.get(group, 0) + int(len(part))
-                prior = summaries.get(group)
-                merged = counts if prior is None else prior.add(counts, fill_value=0)
-                summaries[group] = _misra_gries(merged, k)
-        for group, counts in summaries.items():
-            out = pd.DataFrame({by: group, "word": counts.index.astype(object), "n": counts.values.astype("int64")})
-            yield out
-        if totals:
-            yield pd.DataFrame({by: list(totals), "word": [None] * len(totals), "n": list(totals.values())})
-
-    return words.select(by, "word").mapInPandas(summarise, schema)
-
-
 def approx_top_words(
     words: DataFrame,
     by: str = "topic",
@@ -98,19 +50,17 @@ def approx_top_words(
 ) -> DataFrame:
     """Words whose share of their group's tokens is at least about ``support``.
 
-    Every word with count >= support * N is reported and none below (support - error) * N;
-    each estimate is within ``error * N`` of the exact count (rounded up to a whole count).
-    With k = ceil(1 / error) counters per task, merged Misra-Gries summaries undercount by at
-    most N / (k + 1) < error * N; reporting estimates >= (support - error) * N keeps every
-    frequent word and, since estimates never exceed the truth, no word below that line.
+    ``words`` holds one row per token with columns ``by`` and ``word``. Every word with count >=
+    support * N is reported and none below (support - error) * N. Estimates exceed the exact
+    count by at most error * N: a sketch with m slots is off by at most 3.5 * N / m, and it has
+    more slots than the number of tracked words asked for here.
     """
-    k = int(math.ceil(1.0 / error))
-    summaries = heavy_hitter_summaries(words, by, k)
-    merged = summaries.groupBy(by, "word").agg(F.sum("n").alias("n"))
-    totals = merged.filter(F.col("word").isNull()).select(by, F.col("n").alias("_N"))
-    counters = merged.filter(F.col("word").isNotNull())
+    reported, tracked = math.ceil(2 / support), math.ceil(5 / error)
+    found = words.groupBy(by).agg(
+        F.count("word").alias("_N"), F.expr(f"approx_top_k(word, {reported}, {tracked})").alias("_top")
+    )
     return (
-        counters.join(totals, by)
-        .filter(F.col("n") >= F.col("_N") * F.lit(support - error))
-        .select(by, "word", F.col("n").cast("bigint").alias("estimate"))
+        found.select(by, "_N", F.inline("_top"))
+        .filter(F.col("count") >= F.col("_N") * F.lit(support))
+        .select(by, F.col("item").alias("word"), F.col("count").cast("bigint").alias("estimate"))
     )

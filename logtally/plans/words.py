@@ -15,6 +15,7 @@ from logtally.functions.text import decode_utf8, tokenize
 from logtally.operators import counts as C
 from logtally.operators.messages import delivered_words, distinct_records, explode_tokens, record_words, spread
 from logtally.operators.offsets import positions_for_table_groups, small_side, subscribed_rows, subscriptions
+from logtally.session import scratch_dir
 from logtally.sources.documents import documents_as_messages
 from logtally.sources.tables import Tables
 
@@ -129,13 +130,16 @@ def preview_top_words(
     """The ``limit`` most frequent words of each delivery batch and topic, repeatable order.
 
     With ``show`` the preview is printed: a header per batch and topic, then its rows in rank
-    order, untruncated. Rows reach the driver one partition at a time (``toLocalIterator``),
-    so printing a long span never holds it all in driver memory.
+    order, untruncated. The result is stored once for both uses. Rows reach the driver one
+    partition at a time (``toLocalIterator``), so a long span is never held there whole.
     """
     counts = batch_counts(spark, tables_dir)
     ranked = C.top_ranked(counts, ["batch_id", "topic"], [F.col("n").desc(), F.col("word")], limit)
     result = ranked.select("batch_id", "topic", F.col("rank").cast("int"), "word", "n")
     if show:
+        path = scratch_dir(spark, "preview")
+        result.write.parquet(path)
+        result = spark.read.parquet(path)
         print_preview(result)
     return result
 
