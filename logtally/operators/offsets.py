@@ -254,6 +254,31 @@ def resume_positions(
     )
 
 
+def broker_start_offsets(resume: DataFrame) -> DataFrame:
+    """Each group's ``resume_positions`` as the ``startingOffsets`` JSON of Spark's Kafka source.
+
+    Every partition of the group's topics is listed, with -2 for the earliest and -1 for the latest
+    record where none is stored. Groups with an invalid or lost offset get no row.
+    """
+    start = (
+        F.when(F.col("status") == "stored", F.col("stored"))
+        .when(F.col("status") == "earliest", F.lit(-2))
+        .otherwise(F.lit(-1))
+    )
+    topics = resume.groupBy("group_id", "topic").agg(
+        F.array_sort(F.collect_list(F.struct("partition", start.cast("bigint").alias("offset")))).alias("starts"),
+        F.bool_or(F.col("status").isin("invalid", "out_of_range")).alias("failed"),
+    )
+    groups = topics.groupBy("group_id").agg(
+        F.array_sort(F.collect_list(F.struct("topic", "starts"))).alias("topics"), F.bool_or("failed").alias("failed")
+    )
+    offsets = lambda t: F.map_from_entries(
+        F.transform(t["starts"], lambda p: F.struct(p["partition"].cast("string"), p["offset"]))
+    )
+    spec = F.map_from_entries(F.transform("topics", lambda t: F.struct(t["topic"], offsets(t))))
+    return groups.filter(~F.col("failed")).select("group_id", F.to_json(spec).alias("starting_offsets"))
+
+
 def log_ends(records: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per partition the log end (largest offset + 1), or the log start when it has no rows."""
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))

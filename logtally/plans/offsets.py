@@ -117,6 +117,17 @@ SELECT group_id, topic, "partition", stored, status,
 FROM positions
 """
 
+BROKER_START_OFFSETS_SQL = """
+SELECT group_id, '{' || string_agg('"' || topic || '":{' || starts || '}', ',' ORDER BY topic) || '}' AS starting_offsets
+FROM (
+  SELECT group_id, topic, bool_or(status IN ('invalid', 'out_of_range')) AS failed,
+         string_agg('"' || "partition" || '":' ||
+                    CASE status WHEN 'stored' THEN start_offset WHEN 'earliest' THEN -2 ELSE -1 END,
+                    ',' ORDER BY "partition") AS starts
+  FROM (""" + RESUME_POSITIONS_SQL + """) GROUP BY group_id, topic
+) GROUP BY group_id HAVING NOT bool_or(failed)
+"""
+
 CONSUMER_LAG_SQL = STORED_ENTRIES_CTE + """
 , starts AS (
   SELECT group_id, topic, "partition",
@@ -262,6 +273,17 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("group_id", "topic", "partition", "stored", "status", "start_offset")
 
 
+def broker_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a Kafka read for each group starts, as the source's ``startingOffsets`` JSON.
+
+    Partitions whose stored offset is invalid or no longer held are printed; their groups get no row.
+    """
+    resume = resume_positions(spark, tables_dir)
+    for r in resume.filter(F.col("status").isin("invalid", "out_of_range")).toLocalIterator():
+        print(f"group {r['group_id']} cannot start: {r['topic']}/{r['partition']} is {r['status']}")
+    return O.broker_start_offsets(resume)
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each group's resume position lies behind the end of the log."""
     t = Tables(spark, tables_dir)

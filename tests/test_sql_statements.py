@@ -37,6 +37,7 @@ STATEMENTS = {
     "offsets_to_table": (po.offsets_to_table, po.OFFSETS_TO_TABLE_SQL),
     "read_from_offsets": (po.read_from_offsets, po.READ_FROM_OFFSETS_SQL),
     "resume_positions": (po.resume_positions, po.RESUME_POSITIONS_SQL),
+    "broker_start_offsets": (po.broker_start_offsets, po.BROKER_START_OFFSETS_SQL),
     "consumer_lag": (po.consumer_lag, po.CONSUMER_LAG_SQL),
     "committed_partitions": (po.committed_partitions, po.COMMITTED_PARTITIONS_SQL),
     "migrate_zk_offsets_to_kv": (po.migrate_zk_offsets_to_kv, po.MIGRATE_ZK_OFFSETS_TO_KV_SQL),
