@@ -14,9 +14,11 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from logtally.operators import offsets as O
 from logtally.session import build_session
-from logtally.sources.tables import KV_STORE_SCHEMA, ZK_NODES_SCHEMA, Tables
+from logtally.sources.tables import KV_STORE_SCHEMA, OFFSET_COMMITS_SCHEMA, ZK_NODES_SCHEMA, Tables
 from logtally.streaming import jobs as J
 from logtally.streaming.commits import CommitLog
 from logtally.streaming.sources import kafka_log_stream, kafka_options, read_log_stream
@@ -39,7 +41,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--topics", required=True, help="comma-separated topics")
     p.add_argument("--log", help="folder of message-log Parquet files to stream")
     p.add_argument("--kafka", help="Kafka bootstrap servers, instead of --log")
-    p.add_argument("--starting-offsets", default="earliest", help="Kafka startingOffsets")
+    p.add_argument("--starting-offsets", default="earliest", help="Kafka startingOffsets, or 'stored': from --store")
     p.add_argument("--checkpoint", required=True, help="streaming checkpoint folder (shared)")
     p.add_argument("--output", help="output folder of per-batch results")
     p.add_argument("--store", help="commit log, node-tree or key-value store folder")
@@ -54,10 +56,34 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     return p.parse_args(argv)
 
 
+def stored_start(spark: SparkSession, a: argparse.Namespace) -> str:
+    """Kafka starting offsets of a job from what its group stored in ``--store``.
+
+    ``--tables`` lists the group and the partitions. An offset that is invalid or no longer held
+    fails the job before it reads.
+    """
+    nodes, kv, commits = (
+        spark.createDataFrame([], s) for s in (ZK_NODES_SCHEMA, KV_STORE_SCHEMA, OFFSET_COMMITS_SCHEMA)
+    )
+    if a.job == "durable_word_count":
+        commits = CommitLog(spark, a.store, a.group).offsets()
+    elif a.job == "resumable_echo" and a.layout == "zk":
+        nodes = VersionedTable(spark, a.store, ZK_NODES_SCHEMA).read()
+    else:
+        kv = VersionedTable(spark, a.store, KV_STORE_SCHEMA).read()
+    tables = Tables(spark, a.tables)
+    group = tables.group_configs.where(F.col("group_id") == a.group)
+    found = O.broker_start_offsets(O.resume_positions(group, tables.topic_partitions, nodes, kv, commits)).first()
+    if found is None:
+        raise ValueError(f"group {a.group} has no partitions, or a stored offset it cannot start from")
+    return found["starting_offsets"]
+
+
 def start(spark: SparkSession, a: argparse.Namespace):
     topics = [t for t in a.topics.split(",") if t]
     if a.kafka:
-        stream = kafka_log_stream(spark, kafka_options(a.kafka, topics, a.starting_offsets))
+        offsets = stored_start(spark, a) if a.starting_offsets == "stored" else a.starting_offsets
+        stream = kafka_log_stream(spark, kafka_options(a.kafka, topics, offsets))
     else:
         stream = read_log_stream(spark, a.log, max_files_per_trigger=a.max_files_per_trigger)
     common = dict(interval_ms=a.interval_ms, available_now=a.available_now)

@@ -6,9 +6,11 @@ import tempfile
 import time
 
 import pytest
+from conftest import data_dir
 from pyspark.sql import functions as F
 
 from logtally.operators.stores import add_to_counters
+from logtally.plans.offsets import broker_start_offsets
 from logtally.plans.streams import running_counts_snapshot
 from logtally.session import scratch_dir
 from logtally.sources.tables import KV_STORE_SCHEMA, MESSAGE_LOG_SCHEMA, ZK_NODES_SCHEMA
@@ -304,3 +306,21 @@ def test_command_line_entry_runs_a_job(spark):
     assert rows_of(J.read_batch_word_count(spark, out)) == {
         ("g", 1, "", 1), ("g", 1, "a", 1), ("g", 1, "d", 1), ("g", 3, "c", 1),
     }
+
+
+def test_kafka_start_from_the_store_of_a_job(spark):
+    from logtally.sources.tables import Tables
+    from logtally.streaming import cli
+
+    folder = data_dir("sf0.001")
+    expected = {r["group_id"]: r["starting_offsets"] for r in broker_start_offsets(spark, folder).collect()}
+    tables = Tables(spark, folder)
+    groups = tables.group_configs.where("offset_layout = 'table'").collect()
+    group = next(g["group_id"] for g in groups if g["group_id"] in expected)
+    store = scratch_dir(spark, "durable")
+    CommitLog(spark, store, group).seed(tables.offset_commits.where(F.col("group_id") == group))
+    args = cli.parse_args([
+        "durable_word_count", "--group", group, "--topics", "t", "--kafka", "b1:9092", "--store", store,
+        "--tables", folder, "--checkpoint", scratch_dir(spark, "cp"), "--starting-offsets", "stored",
+    ])
+    assert cli.stored_start(spark, args) == expected[group]
