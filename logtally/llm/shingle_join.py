@@ -244,8 +244,9 @@ class InvertedLists:
     def search(self, query: np.ndarray, size: int) -> list[int]:
         """Places of the sets linked with a query set that has `size` shingles in all."""
         at = np.searchsorted(self.keys, query)
-        at = at[at < len(self.keys)]
-        at = at[np.isin(self.keys[at], query)]
+        inside = at < len(self.keys)
+        at, query = at[inside], query[inside]
+        at = at[self.keys[at] == query]
         lists = sorted((self.owners[self.starts[i] : self.starts[i + 1]] for i in at), key=len)
         least = ceil(LEAST_PERCENT * size / 100)
         if len(lists) < least:

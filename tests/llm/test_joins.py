@@ -7,6 +7,7 @@ import re
 
 from conftest import data_dir
 
+from logtally.llm import shingle_join
 from logtally.llm.decontamination import find_items
 from logtally.llm.shingle_join import link_documents
 
@@ -50,6 +51,21 @@ def test_groups_of_near_copies(spark):
     assert link_documents(docs.limit(0)).collect() == []
 
 
+def test_groups_in_divided_blocks(spark, monkeypatch):
+    """Texts a little below the threshold, in a block that is searched in several parts."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 4)
+    base, rows = [f"w{i}" for i in range(100)], [(0, " ".join(f"w{i}" for i in range(100)))]
+    for part in range(10):
+        for kind in "xy":
+            text = list(base)
+            text[10 * part : 10 * part + 10] = [f"{kind}{part}-{i}" for i in range(10)]
+            # Both have the replaced part in common, so other texts lack shingles that are shared.
+            rows += [(len(rows), " ".join(text)), (len(rows) + 1, " ".join(text[:-1] + [f"{kind}{part}"]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = link_documents(docs).select("doc_id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found)) == brute_groups(rows)
+
+
 def test_item_passages(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
