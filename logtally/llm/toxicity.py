@@ -1,7 +1,9 @@
 """Scoring toxicity by how well two dictionaries compress a text.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Each window of a text
-is compressed with both; where toxic language stands, the toxic dictionary saves more bytes. The
+One zstandard dictionary is trained on toxic text and one on ordinary text. Windows of a text are
+compressed with both; where toxic language stands, the toxic dictionary saves more bytes. Windows
+begin at every word, so that none of them has to cut a passage; those without a word of the toxic
+dictionary save nothing and are passed over. The
 largest saving of any window, held against a threshold calibrated on other labelled texts, gives
 the score.
 
@@ -90,11 +92,17 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 def _savings(model: ToxicityModel):
     """A function from the words of a text to the largest saving of any window; 0 without words."""
     toxic, ordinary = _compressor(model.toxic).compress, _compressor(model.ordinary).compress
-    step = CODE_BYTES * WINDOW_WORDS
+    half = CODE_BYTES // 2
+    # A dictionary may cut a code, so either half of it tells that the word is there.
+    places = range(len(model.toxic) - half + 1)
+    held = np.frombuffer(b"".join(model.toxic[at : at + half] for at in places), np.uint64)
 
     def largest(words: np.ndarray) -> int:
+        known = np.flatnonzero(np.isin(words, held) | np.isin(run_hashes(words, 1), held))
+        last = max(0, len(words) - WINDOW_WORDS)
+        starts = {at for k in known.tolist() for at in range(max(0, k - WINDOW_WORDS + 1), min(k, last) + 1)}
         codes = _codes(words)
-        windows = (codes[at : at + step] for at in range(0, len(codes), step))
+        windows = {codes[CODE_BYTES * at : CODE_BYTES * (at + WINDOW_WORDS)] for at in starts}
         return max((len(ordinary(w)) - len(toxic(w)) for w in windows), default=0)
 
     return largest

@@ -18,7 +18,7 @@ from logtally.llm.main_text import fit_labeller, leaf_blocks, main_text
 from logtally.llm.neighbours import nearest_neighbours
 from logtally.llm.quotations import conversations
 from logtally.llm.secret_scan import find_secrets, highest_entropy, redact
-from logtally.llm.toxicity import fit_toxicity, toxicity_score
+from logtally.llm.toxicity import SCORE_BYTES, fit_toxicity, toxicity_score
 
 
 def test_secrets(spark):
@@ -70,6 +70,21 @@ def test_toxicity(spark):
     assert docs.where(toxicity_score("text", nothing) >= 0.5).isEmpty()
 
 
+def test_toxic_passage_at_any_place(spark):
+    draw = random.Random(2)
+    plain = ["".join(draw.choice("aeioubdglmnrst") for _ in range(6)) for _ in range(300)]
+    passage = "zorky blurgh snarfle"  # invented insults
+    clean = _sentences(draw, plain, 100)
+    sample = [(0, t) for t in clean] + [(1, f"{t} {passage}") for t in _sentences(draw, plain, 100)]
+    model = fit_toxicity(spark.createDataFrame(sample, "label int, text string"))
+    words = clean[0].split()
+    texts = [" ".join([*words[:at], passage, *words[at:]]) for at in range(16, len(words) - 16)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    scores = np.array([r.score for r in docs.select(toxicity_score("text", model).alias("score")).collect()])
+    saved = SCORE_BYTES * np.log(scores / (1 - scores))
+    assert np.ptp(saved) < 12  # a word cut off would cost more
+
+
 def test_language(spark):
     draw = random.Random(3)
     words = {"xx": ["kala", "mato", "lika", "tamo"], "yy": ["schrü", "gelt", "wurch", "zent"]}
