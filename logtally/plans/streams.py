@@ -191,57 +191,6 @@ def commit_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _union(frames, empty)
 
 
-class _InjectedCrash(Exception):
-    pass
-
-
-def counter_increments_after_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The key-value store after a crash between the counter writes and the offset commit.
-
-    Runs the kv-layout word counters twice on copies of the store: once without failures, and
-    once crashing right after the second micro-batch's counter write, then restarting on the
-    same checkpoint. The replayed micro-batch adds its counts again. One row per key of the
-    store after the failure, with the failure-free value beside it and the excess.
-    """
-    t = Tables(spark, sf_dir)
-    cond = (F.col("job") == "durable_word_count") & (F.col("offset_layout") == "kv")
-    groups = _groups(spark, sf_dir, cond)
-
-    def run_all(crash_epoch: int | None) -> DataFrame:
-        store = VersionedTable(spark, scratch_dir(spark, "kv-store"), KV_STORE_SCHEMA)
-        store.write(t.kv_store)
-        for g in groups:
-            cp = scratch_dir(spark, "counter-cp")
-            fired = {"done": crash_epoch is None}
-
-            def crash(step: str, epoch_id: int) -> None:
-                if not fired["done"] and step == "counters" and epoch_id == crash_epoch:
-                    fired["done"] = True
-                    raise _InjectedCrash(f"crash after counters of micro-batch {epoch_id}")
-
-            def start():
-                return J.counter_store_increment(
-                    _stream(spark, sf_dir), g["group_id"], list(g["topics"]), g["counter_prefix"], store,
-                    t.group_configs, cp, interval_ms=g["interval_ms"], available_now=True,
-                    log_partitions=False, on_step=crash,
-                )
-
-            try:
-                J.run(start())
-            except Exception:
-                if not fired["done"]:
-                    raise
-                J.run(start())
-        return store.read()
-
-    exact = run_all(None).select("key", F.col("value").alias("exact_value"))
-    after = run_all(1)
-    return after.join(exact, "key", "left").select(
-        "key", "value", "expires_at", "exact_value",
-        (F.col("value").try_cast("bigint") - F.col("exact_value").try_cast("bigint")).alias("excess"),
-    )
-
-
 def archive_message_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log as decoded records, each once, without invalid UTF-8."""
     log = CommitLog(spark, scratch_dir(spark, "archive"), J.ARCHIVE_GROUP)

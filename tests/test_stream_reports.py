@@ -11,6 +11,11 @@ import brute
 from conftest import data_dir
 
 from logtally.plans import streams as cs
+from logtally.session import scratch_dir
+from logtally.sources.tables import KV_STORE_SCHEMA, Tables, table_path
+from logtally.streaming import jobs as J
+from logtally.streaming.sources import read_log_stream
+from logtally.streaming.stores import VersionedTable
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -191,11 +196,32 @@ def test_resumable_echo_kv(spark, tables):
     assert rows_of(cs.resumable_echo_kv(spark, folder)) == _echo_expected(t, "kv")
 
 
-def test_counter_increments_after_failure_counts_one_batch_twice(spark, tables):
-    folder, t = tables
-    rows = cs.counter_increments_after_failure(spark, folder).collect()
-    excess = {r["key"]: r["excess"] for r in rows if r["excess"]}
-    assert excess and all(v > 0 for v in excess.values())
-    assert all(k.startswith("wordcount:") for k in excess)
-    offsets = {r["key"]: (r["value"], r["exact_value"]) for r in rows if r["key"].startswith("wc-kv:")}
-    assert offsets and all(v == e for v, e in offsets.values())
+def test_crash_between_counters_and_offsets_counts_one_batch_twice(spark, tables):
+    folder, _ = tables
+    exact = {r["key"]: r["value"] for r in cs.counter_store_increment(spark, folder).collect()}
+    t = Tables(spark, folder)
+    store = VersionedTable(spark, scratch_dir(spark, "kv-store"), KV_STORE_SCHEMA)
+    store.write(t.kv_store)
+    for g in t.group_configs.where("job = 'durable_word_count' AND offset_layout = 'kv'").orderBy("group_id").collect():
+        cp, crashed = scratch_dir(spark, "counter-cp"), []
+
+        def crash(step, epoch_id):
+            if step == "counters" and epoch_id == 0 and not crashed:
+                crashed.append(epoch_id)
+                raise RuntimeError("crash after the counters")
+
+        def start():
+            stream = read_log_stream(spark, table_path(folder, "message_log"), max_files_per_trigger=None)
+            return J.counter_store_increment(
+                stream, g["group_id"], list(g["topics"]), g["counter_prefix"], store, t.group_configs, cp,
+                available_now=True, log_partitions=False, on_step=crash,
+            )
+
+        with pytest.raises(Exception, match="crash after the counters"):
+            J.run(start())
+        J.run(start())
+    after = {r["key"]: r["value"] for r in store.read().collect()}
+    changed = {k for k in after if after[k] != exact[k]}
+    assert changed and all(k.startswith("wordcount:") for k in changed)
+    assert all(int(after[k]) > int(exact[k]) for k in changed)
+    assert any(k.startswith("wc-kv:") for k in after) and after.keys() == exact.keys()
