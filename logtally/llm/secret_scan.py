@@ -46,7 +46,11 @@ CLASSES = (
     ),
 )
 #: Words, also several joined by signs; plain numbers and times; counting and alphabet runs.
-ALLOWED = r"(?i)^([A-Z]?[a-z]*|[a-z]+([-_/+]+[a-z]+)*|[0-9_/+-]+|.*(0123456789|abcdefghij).*|.*example.*)$"
+#: Case tells words from random letters: only the first letter of a word, or all in a joined name, are capitals.
+ALLOWED = (
+    r"^([A-Z]?[a-z]+([-_/+]+[A-Z]?[a-z]+)*|[A-Z]+([-_/+]+[A-Z]+)+|[0-9_/+-]+"
+    r"|(?i:.*(0123456789|abcdefghij).*|.*example.*))$"
+)
 
 KNOWN_SHAPES = ("assign", "access", "hex")
 KINDS = (*KNOWN_SHAPES, *(c.kind for c in CLASSES))

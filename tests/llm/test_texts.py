@@ -41,6 +41,16 @@ def test_secrets(spark):
     assert got[8][0] == ["hex:0:100000"]
 
 
+def test_random_letters_are_no_words(spark):
+    texts = {
+        "xKqLmZvRtWpBsYdNfGhJ": 1,  # made up
+        "Averyveryverylongwordwithoutanysecret": 0, "Science/Technology/Society": 0, "MAXIMUM_CONNECTION_LIMIT": 0,
+        "xKqLmZvRtWExamplepBsYdNfGhJ": 0,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert dict(rows.select("text", F.size(find_secrets("text"))).collect()) == texts
+
+
 def test_window_entropy(spark):
     draw, letters = random.Random(1), "abcdefgh"
     texts = ["".join(draw.choice(letters) for _ in range(n)) for n in (5, 20, 21, 60)]
