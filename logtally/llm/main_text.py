@@ -100,10 +100,10 @@ def block_features(blocks: list[tuple[tuple[str, ...], str]], hidden=None) -> np
             for name in {tag, *re.findall(r"[a-z]+", names)}:
                 if hidden is None or not hidden(name):
                     rows[i, crc32(name.encode()) % PATH_FEATURES] += 1
-        words = text[:400].lower().split()
+        words = text.lower().split()
         for word in words:
             rows[i, PATH_FEATURES + crc32(word.encode()) % WORD_FEATURES] += 1 / len(words)
-        signs = sum(text[:400].count(c) for c in ".,;:!?")
+        signs = sum(text.count(c) for c in ".,;:!?")
         rows[i, PATH_FEATURES + WORD_FEATURES :] = (
             min(len(text), 1000) / 500, signs / max(len(words), 1), i / len(blocks), len(path) / 8
         )

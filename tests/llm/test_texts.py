@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.llm.language_id import fit_languages, identify_language
-from logtally.llm.main_text import fit_labeller, leaf_blocks, main_text
+from logtally.llm.main_text import PATH_FEATURES, SHAPE_FEATURES, block_features, fit_labeller, leaf_blocks, main_text
 from logtally.llm.neighbours import nearest_neighbours
 from logtally.llm.quotations import conversations
 from logtally.llm.secret_scan import find_secrets, highest_entropy, redact
@@ -121,6 +121,13 @@ def test_page_text(spark):
     assert np.mean(right) >= 0.95
 
 
+def test_long_blocks_are_judged_whole():
+    start = "word " * 100
+    one, other = (block_features([(("p.",), start + end)]) for end in ("and so on", "yes! no! why? who?"))
+    assert (one[0, PATH_FEATURES:-SHAPE_FEATURES] != other[0, PATH_FEATURES:-SHAPE_FEATURES]).any()
+    assert one[0, -SHAPE_FEATURES + 1] == 0 < other[0, -SHAPE_FEATURES + 1]
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(4)
     points = draw.normal(size=(600, 8)).round(3)
