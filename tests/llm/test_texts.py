@@ -159,3 +159,17 @@ def test_conversations(spark):
         1: (1, None, first), 2: (1, 1, second), 3: (1, 2, "Good, see you there."), 4: (1, 1, "I cannot come."),
         5: (5, None, ""), 6: (6, None, ""), 7: (7, None, ""),
     }
+
+
+def test_replies_to_short_and_shared_turns(spark):
+    opening, yes = "Shall we meet on Tuesday then?", "Yes, do it."  # made-up turns
+    rows = []
+    for talk, other in ((10, "Tuesday suits me well."), (20, "No, I am away all week.")):
+        turns = [opening, other, yes, f"Done, number {talk}."]
+        for i, turn in enumerate(turns):
+            quotes = [f"{'> ' * k}{turns[i - k]}" for k in (1, 2) if i >= k]
+            rows.append((talk + i, i, "\n\n".join([turn, *quotes])))
+    found = conversations(spark.createDataFrame(rows, "message_id long, sent long, text string"))
+    parents = {r.message_id: r.parent_id for r in found.collect()}
+    # The second turns quote only the opening, which both talks have word for word.
+    assert parents == {10: None, 11: 10, 12: 11, 13: 12, 20: None, 21: 10, 22: 21, 23: 22}
