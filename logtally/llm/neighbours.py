@@ -2,7 +2,8 @@
 
 Equal vectors are one node. A first graph links nodes that random hyperplanes leave together.
 Then each round brings the neighbours of every node together, in both directions, and compares
-them with each other: neighbours of neighbours are likely neighbours. Queries walk the graph,
+them with each other: neighbours of neighbours are likely neighbours. Rounds go on until hardly any
+edge changes, which takes more of them the larger the graph is. Queries walk the graph,
 always expanding the nearest nodes found, until those are all expanded.
 
 Distances are Euclidean. Vectors that are null, all zero, hold null or non-finite components or
@@ -22,7 +23,8 @@ from logtally.llm.tables import stored
 #: Neighbours kept for each node, and nearest nodes that a query expands.
 DEGREE = 32
 BREADTH = 160
-ROUNDS = 3
+#: The graph is done when a round changes at most this share of its edges.
+LEAST_CHANGED = 0.001
 #: Sets of hyperplanes for the first graph, vectors they are fitted on, and nodes compared at once.
 TREES = 4
 SAMPLE_VECTORS = 4096
@@ -110,8 +112,8 @@ def _leaves(trees: list[list[tuple]]):
 
 
 def _nearest(edges: DataFrame, count: int) -> DataFrame:
-    """The nearest `count` others of each node, each once."""
-    best = edges.groupBy("node", "other").agg(F.min("distance").alias("distance"))
+    """The nearest `count` others of each node, each once; further columns keep their minimum."""
+    best = edges.groupBy("node", "other").agg(*[F.min(c).alias(c) for c in edges.columns[2:]])
     order = Window.partitionBy("node").orderBy("distance", "other")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
@@ -179,7 +181,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """The approximate DEGREE nearest others of each (node, code) row: node, other, distance."""
     total = nodes.count()
     edges = stored(_first_graph(nodes, max(total, 1)).select("node", "other", "distance"))
-    for _ in range(ROUNDS):
+    while True:
         reverse = edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance")
         around = edges.union(_nearest(reverse, DEGREE).select("node", "other", "distance"))
         lists = around.select(F.col("node").alias("centre"), F.col("other").alias("node")).distinct()
@@ -188,8 +190,11 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         known = nodes.join(worst, "node").select("node", "code", open_.alias("worst"))
         task = F.pmod(F.xxhash64("centre"), F.lit(total // TASK_NODES + 1))
         pairs = lists.join(known, "node").groupBy(task.alias("task")).applyInArrow(_compare_lists, _EDGES)
-        edges = stored(_nearest(edges.union(pairs), DEGREE).select("node", "other", "distance"))
-    return edges
+        both = edges.withColumn("new", F.lit(False)).union(pairs.withColumn("new", F.lit(True)))
+        refined = stored(_nearest(both, DEGREE).select("node", "other", "distance", "new"))
+        edges = refined.drop("new")
+        if refined.where("new").count() <= LEAST_CHANGED * refined.count():
+            return edges
 
 
 def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from logtally.llm import neighbours
 from logtally.llm.language_id import fit_languages, identify_language
 from logtally.llm.main_text import PATH_FEATURES, SHAPE_FEATURES, block_features, fit_labeller, leaf_blocks, main_text
 from logtally.llm.neighbours import nearest_neighbours
@@ -146,6 +147,22 @@ def test_neighbours(spark):
     assert hits >= 57 and {r.query_id for r in found} == set(range(0, 600, 100))
 
 
+def test_graph_is_refined_until_it_is_stable(spark, monkeypatch):
+    """From random edges, three rounds would not reach the nearest nodes."""
+    draw, size = np.random.default_rng(8), 3000
+    points = draw.normal(size=(size, 4)).astype(np.float16)
+    nodes = spark.createDataFrame([(i, p.tobytes()) for i, p in enumerate(points)], "node long, code binary")
+    apart = np.sqrt(((points[:, None].astype(np.float32) - points) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    edges = [(i, int(j), float(apart[i, j])) for i in range(size) for j in draw.choice(size, 10, replace=False) if i != j]
+    first = spark.createDataFrame(edges, "node long, other long, distance float")
+    monkeypatch.setattr(neighbours, "DEGREE", 10)
+    monkeypatch.setattr(neighbours, "_first_graph", lambda nodes, total: first)
+    found = {(r.node, r.other) for r in neighbours.neighbour_graph(nodes).collect()}
+    nearest = np.argsort(apart, axis=1)[:, :10]
+    assert np.mean([(i, j) in found for i in range(size) for j in nearest[i].tolist()]) >= 0.95
+
+
 def test_conversations(spark):
     first, second = "Shall we meet on Tuesday then?", "Tuesday suits me very well."
     rows = [
