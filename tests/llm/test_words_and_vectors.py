@@ -119,7 +119,7 @@ def test_clusters(spark):
     draw = np.random.default_rng(2)
     vectors = draw.integers(-50, 50, (200, 5))
     vectors[:9] = vectors[0]
-    points = vectors[[0, 0, 20, 30]]  # the second has no vectors
+    points = vectors[[0, 0, 20, 30]]  # at first, the second gets no vectors
     rows = [(i, v, "x") for i, v in enumerate(vectors.tolist())]
     odd = [(900, None, "x"), (901, [1, 2], "x"), (902, [1, 2, None, 4, 5], "x")]
     table = spark.createDataFrame(rows + odd, "id long, vector array<int>, cluster string").repartition(3)
@@ -130,7 +130,7 @@ def test_clusters(spark):
         nearest = distances.argmin(axis=1)
         for k in set(nearest.tolist()) if step < 3 else ():
             want[k] = vectors[nearest == k].sum(axis=0) // (nearest == k).sum()
-    assert (centroids == want).all() and 1 not in inertia
+    assert (centroids == want).all() and set(inertia) == set(nearest.tolist())
     assert sum(inertia.values()) == distances.min(axis=1).sum()
     got = {r.id: (r.cluster, r.distance) for r in found.collect()}
     assert got == {i: (k, d) for i, (k, d) in enumerate(zip(nearest, distances.min(axis=1)))}
