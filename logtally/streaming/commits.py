@@ -6,8 +6,8 @@ A job keeps a folder per consumer group::
                              committed_at), appended once per commit -- the commit itself
     <root>/<output>/seq=<n>/ the output of commit n, overwritten when the batch is replayed
 
-Per micro-batch: read the positions and the next seq, drop records below the positions,
-overwrite the outputs of that seq, and append the offsets last. A crash before the offsets
+Per micro-batch: read the positions and the next seq, drop records handled before (see
+``logtally.streaming.handled``), overwrite the outputs of that seq, and append the offsets last. A crash before the offsets
 write leaves outputs of an uncommitted seq, which readers ignore and the replay overwrites; a
 crash after it makes the replay find nothing new. Everything lives under a folder that the
 caller gives, normally inside the cluster's shared checkpoint folder.
@@ -76,20 +76,15 @@ class CommitLog:
         row = self.offsets().agg(F.max("seq")).first()
         return int(row[0] or 0) + 1
 
-    def snapshot(self) -> tuple[int, DataFrame]:
-        """The next seq and the positions, from one read of the offsets.
+    def last_commit(self) -> tuple[int, list[tuple[str, int, int]]]:
+        """The highest committed seq (0 without any) and the positions, from one read of the offsets.
 
-        The positions (one row per partition the group has read, the same list a Kafka reader
-        needs) are brought to the driver and returned as a small local DataFrame, so a
-        micro-batch reads the offset folder once.
+        There is one position for each partition the group has read, the same list that a Kafka
+        reader needs.
         """
         rows = current_offsets(self.offsets()).select("topic", "partition", "next_offset", "seq").collect()
-        seq = max((r["seq"] for r in rows), default=0) + 1
-        positions = self.spark.createDataFrame(
-            [(r["topic"], r["partition"], r["next_offset"]) for r in rows],
-            "topic string, partition int, position bigint",
-        )
-        return seq, positions
+        positions = [(r["topic"], r["partition"], r["next_offset"]) for r in rows]
+        return max((r["seq"] for r in rows), default=0), positions
 
     def write_output(self, name: str, df: DataFrame, seq: int) -> None:
         """Overwrite the output of ``seq`` (a replay of the same seq replaces it)."""

@@ -7,10 +7,9 @@ processes what is there and stops, in bounded micro-batches. Outputs are written
 micro-batch (or per commit) with overwrite semantics, so a micro-batch that Spark replays after
 a failure replaces its own output instead of adding to it.
 
-Positions are per-partition "next offset" marks. A record below its partition's mark has been
-handled already: the log's offsets rise within a partition except for re-deliveries of earlier
-records, so the marks also drop replays across batches and restarts, with state of one row
-per partition.
+Jobs that commit positions also keep the ranges of offsets that they have handled. A record is taken
+once, whether replayed or late: neither the order of files nor how many of them make a micro-batch
+changes a result.
 """
 
 from __future__ import annotations
@@ -27,8 +26,10 @@ from logtally.functions.text import decode_utf8, is_valid_utf8, tokenize
 from logtally.operators import counts as C
 from logtally.operators import offsets as O
 from logtally.operators.messages import decode_messages, distinct_records, explode_tokens
+from logtally.operators.ranges import outside_ranges
 from logtally.operators.stores import add_to_counters
 from logtally.streaming.commits import CommitLog, read_or_empty
+from logtally.streaming.handled import HandledOffsets
 from logtally.streaming.stores import VersionedTable, push_increments
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -87,50 +88,23 @@ def _print_preview(title: str, rows: list, columns: list[str]) -> None:
         print("\t".join("" if v is None else str(v) for v in r))
 
 
-def _new_records(df: DataFrame, topics: list[str], positions: DataFrame) -> DataFrame:
-    """Records of ``topics`` at or above their partition's position, each once.
+def _new_records(df: DataFrame, handled: DataFrame) -> DataFrame:
+    """Records of a micro-batch that were not handled before, each once.
 
     ``first_batch_id`` is the smallest delivery batch of the record within the micro-batch.
     """
-    recs = distinct_records(
-        df.filter(F.col("topic").isin(topics)), ["key", "value", "timestamp", "timestamp_type"]
-    )
-    return (
-        recs.join(F.broadcast(positions), ["topic", "partition"], "left")
-        .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-        .drop("position")
-    )
-
-
-def _local_positions(positions: DataFrame) -> DataFrame:
-    """Bring a group's positions (one row per partition) to the driver and back as a local table.
-
-    The list is bounded by the group's partitions, the same list a Kafka reader needs, and
-    reading it once keeps the store from being scanned again by every later step.
-    """
-    rows = positions.select("topic", "partition", "position").collect()
-    return positions.sparkSession.createDataFrame(
-        [(r["topic"], r["partition"], r["position"]) for r in rows], "topic string, partition int, position bigint"
-    )
-
+    return outside_ranges(distinct_records(df, ["key", "value", "timestamp", "timestamp_type"]), handled)
 
-def _advanced(records: DataFrame) -> DataFrame:
-    return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
 
+def _position_list(positions: DataFrame) -> list[tuple[str, int, int]]:
+    """A group's positions on the driver: one for each partition, the same list a Kafka reader needs."""
+    return [tuple(r) for r in positions.select("topic", "partition", "position").collect()]
 
-def _local_advanced(records: DataFrame) -> DataFrame | None:
-    """Each read partition's next offset as a small local table, or None when nothing was read.
 
-    One row per partition, so bringing it to the driver is bounded; it both decides whether the
-    batch has new records and becomes the commit, in one pass over the records.
-    """
-    rows = _advanced(records).collect()
-    if not rows:
-        return None
-    return records.sparkSession.createDataFrame(
-        [(r["topic"], r["partition"], r["next_offset"]) for r in rows],
-        "topic string, partition int, next_offset bigint",
-    )
+def _handled_beside(store: VersionedTable, group_id: str) -> HandledOffsets:
+    """What a group has handled, kept beside the store that has its positions."""
+    name = hashlib.sha256(group_id.encode()).hexdigest()[:16]
+    return HandledOffsets(store.spark, f"{store.root}-handled/{name}")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -447,7 +421,7 @@ def resumable_echo(
     ``kv`` (keys ``<group>:<topic>:<partition>``); ``store`` holds that layout. Partitions
     without an entry start at their earliest record. A corrupt stored value, or a kv start
     below the partition's log start (``partitions``), fails the job before it reads. Each
-    micro-batch echoes the records at or above the positions, each once, writes them to
+    micro-batch echoes the records not handled before, each once, writes them to
     ``output/run=<checkpoint>/epoch=<id>``, then stores each read partition's next offset. A new
     checkpoint counts epochs from 0 again, so its output has a folder of its own.
     """
@@ -463,10 +437,13 @@ def resumable_echo(
     if layout == "kv" and partitions is not None:
         first = check_positions(first, partitions)
     first.collect()
+    done = _handled_beside(store, group_id)
+    rows = stream.filter(F.col("topic").isin(topics))
 
     def process(df: DataFrame, epoch_id: int) -> None:
         df = _with_batch(df, epoch_id)
-        records = _new_records(df, topics, _local_positions(positions_now())).persist()
+        turn, handled = done.read(_position_list(positions_now()))
+        records = _new_records(df, handled).persist()
         try:
             if records.isEmpty():
                 return
@@ -477,14 +454,14 @@ def resumable_echo(
             echoed.write.mode("overwrite").parquet(f"{output}/run={run}/epoch={epoch_id}")
             if echo:
                 _echo_partitions(echoed)
-            advanced = _advanced(records)
+            advanced = done.add(handled, records, turn + 1)
             current = store.read()
             new = commit_zk(current, group_id, advanced) if layout == "zk" else commit_kv(current, group_id, advanced)
             store.write(new)
         finally:
             records.unpersist()
 
-    return _start(stream, process, checkpoint, interval_ms, available_now, f"resumable_echo_{group_id}")
+    return _start(rows, process, checkpoint, interval_ms, available_now, f"resumable_echo_{group_id}")
 
 
 def read_echo(spark: SparkSession, output: str) -> DataFrame:
@@ -518,8 +495,8 @@ def durable_word_count(
 ):
     """Add each batch's word counts to durable totals and commit offsets, exactly once.
 
-    Per micro-batch: positions and next seq from the commit log; records at or above the
-    positions, each once; skip the batch when none remain; overwrite the seq's delta
+    Per micro-batch: positions and next seq from the commit log; records not handled before,
+    each once; skip the batch when none remain; overwrite the seq's delta
     (``group_id, word, n``); then append the advanced partitions' offsets as the commit. A
     batch whose records yield no tokens still commits. Totals read only committed deltas,
     so crashes and replays never count a record twice, however batches are cut.
@@ -527,13 +504,16 @@ def durable_word_count(
     monitoring; an exception raised there stops the query like a crash would).
     """
 
+    done = HandledOffsets(log.spark, log.output_path("handled"))
+    rows = stream.filter(F.col("topic").isin(topics))
+
     def process(df: DataFrame, epoch_id: int) -> None:
         df = _with_batch(df, epoch_id)
-        seq, positions = log.snapshot()
-        records = _new_records(df, topics, positions).persist()
+        last, positions = log.last_commit()
+        seq, (_, handled) = last + 1, done.read(positions, last)
+        records = _new_records(df, handled).persist()
         try:
-            advanced = _local_advanced(records)
-            if advanced is None:
+            if records.isEmpty():
                 return
             words = explode_tokens(records, [], decode_utf8("value"))
             delta = C.count_words(words, []).select(
@@ -542,13 +522,13 @@ def durable_word_count(
             log.write_output("deltas", delta, seq)
             if on_step:
                 on_step("delta", seq)
-            log.commit(seq, advanced)
+            log.commit(seq, done.add(handled, records, seq))
             if on_step:
                 on_step("commit", seq)
         finally:
             records.unpersist()
 
-    return _start(stream, process, checkpoint, interval_ms, available_now, f"durable_word_count_{group_id}")
+    return _start(rows, process, checkpoint, interval_ms, available_now, f"durable_word_count_{group_id}")
 
 
 def durable_totals(log: CommitLog) -> DataFrame:
@@ -592,7 +572,7 @@ def counter_store_increment(
     """Add each batch's word counts to ``<prefix><word>`` counters, then commit kv offsets.
 
     Positions come from the group's exact ``<group>:<topic>:<partition>`` keys (earliest where
-    absent). Per micro-batch with messages: records at or above the positions, each once;
+    absent). Per micro-batch with messages: records not handled before, each once;
     counters incremented (missing ones created); each partition's word counts logged; then
     the next offset keys written. The two writes are separate, so a crash between them counts
     the batch again on restart (at-least-once, like increments to an external store).
@@ -600,10 +580,14 @@ def counter_store_increment(
     ``client_factory`` (see ``push_increments``) the increments go to an external store instead.
     """
 
+    done = _handled_beside(store, group_id)
+    rows = stream.filter(F.col("topic").isin(topics))
+
     def process(df: DataFrame, epoch_id: int) -> None:
         df = _with_batch(df, epoch_id)
         current = store.read()
-        records = _new_records(df, topics, _local_positions(kv_positions(current, groups, group_id))).persist()
+        turn, handled = done.read(_position_list(kv_positions(current, groups, group_id)))
+        records = _new_records(df, handled).persist()
         try:
             if records.isEmpty():
                 return
@@ -621,13 +605,13 @@ def counter_store_increment(
             per_partition.unpersist()
             if on_step:
                 on_step("counters", epoch_id)
-            store.write(commit_kv(store.read(), group_id, _advanced(records)))
+            store.write(commit_kv(store.read(), group_id, done.add(handled, records, turn + 1)))
             if on_step:
                 on_step("offsets", epoch_id)
         finally:
             records.unpersist()
 
-    return _start(stream, process, checkpoint, interval_ms, available_now, f"counter_store_increment_{group_id}")
+    return _start(rows, process, checkpoint, interval_ms, available_now, f"counter_store_increment_{group_id}")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -646,23 +630,19 @@ def archive_message_log(
 ):
     """Land the record stream as a de-duplicated table of decoded records, by topic.
 
-    Per micro-batch: records at or above the archive's per-partition marks, each once, with
+    Per micro-batch: records not archived before, each once, with
     ``first_batch_id`` their smallest delivery batch; records whose value is null or valid
     UTF-8 go to ``records`` (partitioned by topic, value as text), the others to
-    ``quarantine`` with their raw bytes; the marks are committed last. A restart on the same
+    ``quarantine`` with their raw bytes; the positions are committed last. A restart on the same
     checkpoint neither loses nor repeats a record, including records the source replays.
     """
+    done = HandledOffsets(log.spark, log.output_path("handled"))
 
     def process(df: DataFrame, epoch_id: int) -> None:
         df = _with_batch(df, epoch_id)
-        seq, positions = log.snapshot()
-        recs = distinct_records(df, ["key", "value", "timestamp", "timestamp_type"])
-        recs = (
-            recs.join(F.broadcast(positions), ["topic", "partition"], "left")
-            .filter(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
-            .drop("position")
-            .persist()
-        )
+        last, positions = log.last_commit()
+        seq, (_, handled) = last + 1, done.read(positions, last)
+        recs = _new_records(df, handled).persist()
         try:
             if recs.isEmpty():
                 return
@@ -676,7 +656,7 @@ def archive_message_log(
             )
             good.write.mode("overwrite").partitionBy("topic").parquet(f"{log.output_path('records')}/seq={seq}")
             bad.write.mode("overwrite").parquet(f"{log.output_path('quarantine')}/seq={seq}")
-            log.commit(seq, _advanced(recs))
+            log.commit(seq, done.add(handled, recs, seq))
         finally:
             recs.unpersist()
 

@@ -13,7 +13,7 @@ from logtally.operators.stores import add_to_counters
 from logtally.plans.offsets import broker_start_offsets
 from logtally.plans.streams import running_counts_snapshot
 from logtally.session import scratch_dir
-from logtally.sources.tables import KV_STORE_SCHEMA, MESSAGE_LOG_SCHEMA, ZK_NODES_SCHEMA
+from logtally.sources.tables import GROUP_CONFIGS_SCHEMA, KV_STORE_SCHEMA, MESSAGE_LOG_SCHEMA, ZK_NODES_SCHEMA
 from logtally.streaming import jobs as J
 from logtally.streaming.commits import CommitLog
 from logtally.streaming.sources import kafka_options, kafka_starting_offsets, read_log_stream
@@ -324,3 +324,75 @@ def test_kafka_start_from_the_store_of_a_job(spark):
         "--tables", folder, "--checkpoint", scratch_dir(spark, "cp"), "--starting-offsets", "stored",
     ])
     assert cli.stored_start(spark, args) == expected[group]
+
+
+# The same log with the later offsets first, a gap at offset 4 of partition 0, and a late replay.
+LATE_BATCHES = [
+    [msg("t", 0, 5, "e", 3), msg("t", 0, 3, "c d", 3)],
+    [msg("t", 1, 0, "z", 0)],
+    [msg("t", 0, 0, "a b", 0), msg("t", 0, 5, "e", 4)],
+    [msg("t", 0, 1, "a", 1), msg("t", 0, 2, None, 1), msg("t", 1, 0, "z", 1)],
+]
+LATE_WORDS = {"a": 2, "b": 1, "c": 1, "d": 1, "e": 1, "z": 1}
+LATE_RECORDS = {("t", 0, n) for n in (0, 1, 2, 3, 5)} | {("t", 1, 0)}
+KV_GROUP = [("g", "durable_word_count", ["t"], "kv", "earliest", 5000, "wordcount:", None, None)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_jobs_take_each_record_once_in_any_order(spark, files_per_batch):
+    src = scratch_dir(spark, "src")
+    add_batches(spark, src, LATE_BATCHES)
+    stream = lambda: read_log_stream(spark, src, files_per_batch)
+    new = lambda: scratch_dir(spark, "any-order")
+
+    log = CommitLog(spark, new(), "g")
+    J.run(J.durable_word_count(stream(), "g", ["t"], log, new(), available_now=True))
+    assert totals(log) == {("g", w): n for w, n in LATE_WORDS.items()}
+    assert {(r["partition"], r["position"]) for r in log.positions().collect()} == {(0, 6), (1, 1)}
+    # A new checkpoint reads the whole log again and finds nothing new.
+    J.run(J.durable_word_count(stream(), "g", ["t"], log, new(), available_now=True))
+    assert totals(log) == {("g", w): n for w, n in LATE_WORDS.items()}
+
+    archive = CommitLog(spark, new(), J.ARCHIVE_GROUP)
+    J.run(J.archive_message_log(stream(), archive, new(), available_now=True))
+    rows = J.read_archive(archive).select("topic", "partition", "offset").collect()
+    assert sorted(map(tuple, rows)) == sorted(LATE_RECORDS)
+
+    nodes, out = VersionedTable(spark, new(), ZK_NODES_SCHEMA), new()
+    J.run(J.resumable_echo(stream(), "g", ["t"], "zk", nodes, out, new(), available_now=True, echo=False))
+    rows = J.read_echo(spark, out).select("topic", "partition", "offset").collect()
+    assert sorted(map(tuple, rows)) == sorted(LATE_RECORDS)
+
+    kv = VersionedTable(spark, new(), KV_STORE_SCHEMA)
+    groups = spark.createDataFrame(KV_GROUP, GROUP_CONFIGS_SCHEMA)
+    J.run(J.counter_store_increment(stream(), "g", ["t"], "wordcount:", kv, groups, new(), available_now=True))
+    store = {r["key"]: int(r["value"]) for r in kv.read().collect()}
+    assert store == {f"wordcount:{w}": n for w, n in LATE_WORDS.items()} | {"g:t:0": 6, "g:t:1": 1}
+
+
+@pytest.mark.parametrize("crash_at", ["delta", "commit"])
+def test_late_records_survive_a_crash(spark, crash_at):
+    src, cp = scratch_dir(spark, "src"), scratch_dir(spark, "cp")
+    add_batches(spark, src, LATE_BATCHES)
+    log, fired = CommitLog(spark, scratch_dir(spark, "durable"), "g"), []
+
+    def crash_once(step, seq):
+        if step == crash_at and seq == 3 and not fired:
+            fired.append(seq)
+            raise Crash
+
+    job = lambda: J.durable_word_count(read_log_stream(spark, src), "g", ["t"], log, cp, available_now=True, on_step=crash_once)
+    with pytest.raises(Exception):
+        J.run(job())
+    J.run(job())
+    assert fired and totals(log) == {("g", w): n for w, n in LATE_WORDS.items()}
+
+
+def test_a_position_set_back_by_hand_reads_again(spark):
+    src, log = scratch_dir(spark, "src"), CommitLog(spark, scratch_dir(spark, "durable"), "g")
+    add_batches(spark, src, DURABLE_BATCHES)
+    run = lambda: J.run(J.durable_word_count(read_log_stream(spark, src, 9), "g", ["t"], log, scratch_dir(spark, "cp"), available_now=True))
+    run()
+    log.commit(2, spark.createDataFrame([("t", 1, 2)], "topic string, partition int, next_offset bigint"))
+    run()
+    assert totals(log) == DURABLE_TOTALS | {("g", "z"): 5}
