@@ -93,6 +93,22 @@ def running_snapshots(
     return spans.join(batch_lists, by).select(*by, F.explode(standing).alias(batch), "word", "total")
 
 
+def standing_totals(updates: DataFrame, prior: DataFrame, by: list[str], batch: str = "batch_id") -> DataFrame:
+    """The totals of all words after every batch of ``updates``, with the batches they hold for.
+
+    ``prior`` holds ``by + [word, total]`` from before. A row ``by + [word, total]`` stands for all
+    batches from ``from_<batch>`` to ``until_<batch>``, so a word that does not change costs one row.
+    """
+    ends = updates.groupBy(*by).agg(F.min(batch).alias("_low"), F.max(batch).alias("_high"))
+    before = prior.select(*by, F.lit(None).cast("bigint").alias(batch), "word", "total")
+    rows = updates.select(*by, batch, "word", "total").unionByName(before).join(ends, by)
+    following = F.lead(batch).over(Window.partitionBy(*by, "word").orderBy(F.col(batch).asc_nulls_first()))
+    first, last = F.coalesce(F.col(batch), "_low"), F.coalesce(following - 1, "_high")
+    return rows.select(
+        *by, "word", "total", first.alias(f"from_{batch}"), last.alias(f"until_{batch}")
+    ).filter(F.col(f"from_{batch}") <= F.col(f"until_{batch}"))
+
+
 def vocabulary_growth(words: DataFrame, by: list[str], batch: str = "batch_id") -> DataFrame:
     """New words per batch and the vocabulary seen so far, per group.
 

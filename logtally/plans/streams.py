@@ -19,6 +19,7 @@ from logtally.operators.stores import compact_deltas
 from logtally.session import scratch_dir
 from logtally.sources.tables import KV_STORE_SCHEMA, ZK_NODES_SCHEMA, Tables, table_path
 from logtally.streaming import jobs as J
+from logtally.streaming import keyed_state as K
 from logtally.streaming.commits import CommitLog
 from logtally.streaming.sources import read_log_stream
 from logtally.streaming.stores import VersionedTable
@@ -65,6 +66,7 @@ def running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
         q = J.running_word_count(
             _stream(spark, sf_dir), g["group_id"], list(g["topics"]), out, cp,
             start_batch=start, interval_ms=g["interval_ms"], available_now=True,
+            snapshots=scratch_dir(spark, "rwc-snapshots"),
         )
         J.run(q)
         frames.append(J.read_running_word_count(spark, out))
@@ -233,6 +235,61 @@ def read_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _union(frames, empty)
 
 
+# Silence of more than this ends a producer's session.
+SESSION_GAP_US = 5 * 60 * 1_000_000
+
+
+def producer_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each producer was active: sessions of messages without a silence of over five minutes.
+
+    Records without a key or a time are left out. Of deliveries that differ, the earliest counts:
+    the replayed records, which are few, are looked up while streaming.
+    """
+    log = Tables(spark, sf_dir).message_log
+    record = ["topic", "partition", "offset"]
+    replayed = log.groupBy(*record).agg(F.min("batch_id").alias("_first"), F.max("batch_id").alias("_last"))
+    replayed = replayed.filter("_first < _last").drop("_last")
+    first = _stream(spark, sf_dir).join(replayed, record, "left").filter("_first IS NULL OR batch_id = _first")
+    rows = first.filter("key IS NOT NULL AND timestamp_type <> -1").select(
+        *record, "key", F.unix_micros("timestamp").alias("time_us")
+    )
+    out, by = scratch_dir(spark, "sessions-out"), ["topic", "key"]
+    J.run(K.keyed_state(
+        rows, by, K.session_update(SESSION_GAP_US), K.SESSION_STATE, out, scratch_dir(spark, "sessions-cp"),
+        available_now=True,
+    ))
+    return K.session_rows(K.read_keyed_state(spark, out, by), by)
+
+
+# The last delivery batch that the running counts read before they move to durable tables.
+LAST_RUNNING_BATCH = 719
+
+
+def migrate_running_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word totals of the running counts after their move to durable tables halfway through the log.
+
+    Each running count stops, its totals are read from its checkpoint and become the first commit
+    of a durable count, which goes on with the records that come after.
+    """
+    log, frames = Tables(spark, sf_dir).message_log, []
+    for g in _groups(spark, sf_dir, F.col("job") == "running_word_count"):
+        gid, topics, checkpoint = g["group_id"], list(g["topics"]), scratch_dir(spark, "moved-cp")
+        until_now = F.col("batch_id") <= LAST_RUNNING_BATCH
+        J.run(J.running_word_count(
+            _stream(spark, sf_dir).filter(until_now), gid, topics, scratch_dir(spark, "moved-out"), checkpoint,
+            start_batch=g["first_batch_id"], available_now=True, preview_rows=0, mode="aggregate",
+        ))
+        durable = CommitLog(spark, scratch_dir(spark, "moved"), gid)
+        delivered = log.filter(until_now & F.col("topic").isin(topics))
+        ends = delivered.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        J.adopt_totals(durable, J.read_stored_totals(spark, checkpoint), ends)
+        J.run(J.durable_word_count(
+            _stream(spark, sf_dir), gid, topics, durable, scratch_dir(spark, "moved-cp"), available_now=True
+        ))
+        frames.append(J.durable_totals(durable))
+    return _union(frames, spark.createDataFrame([], "group_id string, word string, total bigint"))
+
+
 READ_EARLIEST_SQL = """
 SELECT topic, "partition", "offset", key, value, "timestamp", timestamp_type, batch_id FROM message_log
 """

@@ -45,7 +45,7 @@ ECHO_SCHEMA = T.StructType(
 )
 
 
-def _start(
+def start_job(
     stream: DataFrame,
     process: BatchFn,
     checkpoint: str,
@@ -54,6 +54,7 @@ def _start(
     name: str,
     output_mode: str = "append",
 ):
+    """Run ``process`` on each micro-batch: every ``interval_ms`` until stopped, or once over all there is."""
     writer = (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
@@ -149,7 +150,7 @@ def batch_word_count(
             for b in sorted(by_batch):
                 _print_preview(f"Batch: {b} ({group_id})", by_batch[b], ["word", "n"])
 
-    return _start(rows, process, checkpoint, interval_ms, available_now, f"batch_word_count_{group_id}")
+    return start_job(rows, process, checkpoint, interval_ms, available_now, f"batch_word_count_{group_id}")
 
 
 def read_batch_word_count(spark: SparkSession, output: str) -> DataFrame:
@@ -193,14 +194,26 @@ class _StoredTotals:
 
 
 def _write_running_updates(
-    tokens: DataFrame, by: list[str], step: str, stored: _StoredTotals, output: str, epoch_id: int
+    tokens: DataFrame,
+    by: list[str],
+    step: str,
+    stored: _StoredTotals,
+    output: str,
+    epoch_id: int,
+    snapshots: str | None = None,
 ) -> DataFrame:
-    """Write the running totals that a micro-batch's tokens raise, and read them back."""
+    """Write the running totals that a micro-batch's tokens raise, and read them back.
+
+    With ``snapshots``, the totals of all words after each step go there, see ``C.standing_totals``.
+    """
     counts = C.count_words(tokens, [*by, step])
     path = f"{output}/epoch={epoch_id}"
     prior = stored.before(tokens.sparkSession, epoch_id)
     C.running_updates(counts, by, step, prior).write.mode("overwrite").parquet(path)
     written = tokens.sparkSession.read.parquet(path)
+    if snapshots:
+        standing = C.standing_totals(written, prior, by, step)
+        standing.write.mode("overwrite").parquet(f"{snapshots}/epoch={epoch_id}")
     stored.add(written, epoch_id)
     return written
 
@@ -219,7 +232,7 @@ def topic_running_counts(
         tokens = explode_tokens(decode_messages(_with_batch(df, epoch_id)), ["topic", "batch_id"], "value")
         _write_running_updates(tokens, ["topic"], "batch_id", stored, output, epoch_id)
 
-    return _start(stream, process, checkpoint, interval_ms, available_now, "topic_running_counts")
+    return start_job(stream, process, checkpoint, interval_ms, available_now, "topic_running_counts")
 
 
 def read_topic_running_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -259,12 +272,14 @@ def running_word_count(
     preview_rows: int = 10,
     batch_ms: int = 5000,
     mode: str = "fold",
+    snapshots: str | None = None,
 ):
     """Running total per word since the group started, kept in the checkpoint folder.
 
     Rows ``group_id, trigger_id, word, total`` are emitted for the words whose count rose in a
-    trigger; the full snapshot after t is each word's latest row at or before t, and the top
-    ``preview_rows`` of that snapshot are printed per trigger. Restarting on the same checkpoint
+    trigger, and the top ``preview_rows`` of all totals are printed per trigger. With ``snapshots``,
+    a folder, every trigger also writes every word seen so far, changed or not, with its total; see
+    ``read_running_snapshot``. Restarting on the same checkpoint
     resumes the totals; a new checkpoint starts from zero and needs an output folder of its own.
 
     ``mode="fold"`` takes triggers from the data: trigger t holds the delivery batches with
@@ -273,7 +288,8 @@ def running_word_count(
     trigger of their micro-batch's time. Each micro-batch counts its words per trigger and adds
     them to the stored totals, which are rewritten. ``mode="aggregate"`` is for live streams with
     large vocabularies, where every micro-batch is one processing-time trigger: a streaming
-    aggregation updates only the touched words in the state store.
+    aggregation updates only the touched words in the state store. It runs in complete output mode
+    if snapshots are wanted. ``read_stored_totals`` reads its totals from the checkpoint.
     """
     rows = stream.filter(F.col("topic").isin(topics))
     if start_batch is not None:
@@ -297,10 +313,12 @@ def running_word_count(
     def process(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
         if mode == "aggregate":
+            if snapshots:
+                df = _write_snapshot(df, f"{snapshots}/epoch={epoch_id}")
             df.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
             written = spark.read.parquet(f"{output}/epoch={epoch_id}")
         else:
-            written = _write_running_updates(df, ["group_id"], "trigger_id", stored, output, epoch_id)
+            written = _write_running_updates(df, ["group_id"], "trigger_id", stored, output, epoch_id, snapshots)
         if not preview_rows:
             return
         if not restored["done"]:
@@ -316,12 +334,36 @@ def running_word_count(
         for t in sorted(per_trigger):
             _print_preview(f"Trigger: {t} ({group_id})", board.merge(per_trigger[t]), ["word", "total"])
 
-    return _start(
+    return start_job(
         tokens, process, checkpoint, interval_ms, available_now, f"running_word_count_{group_id}",
-        "update" if mode == "aggregate" else "append",
+        "append" if mode != "aggregate" else "complete" if snapshots else "update",
     )
 
 
+def _write_snapshot(totals: DataFrame, path: str) -> DataFrame:
+    """Write all totals of a trigger as its snapshot, and return those that it raised."""
+    trigger = totals.agg(F.max("trigger_id")).first()[0]
+    first, last = (F.lit(trigger).cast("bigint").alias(c) for c in ("from_trigger_id", "until_trigger_id"))
+    totals.select("group_id", "word", "total", first, last).write.mode("overwrite").parquet(path)
+    return totals.filter(F.col("trigger_id") == F.lit(trigger))
+
+
+def read_running_snapshot(spark: SparkSession, snapshots: str, trigger_id: int) -> DataFrame:
+    """``group_id, word, total`` of every word seen up to a trigger that had words."""
+    rows = spark.read.parquet(snapshots).filter(F.lit(trigger_id).between(F.col("from_trigger_id"), F.col("until_trigger_id")))
+    return rows.groupBy("group_id", "word").agg(F.max("total").alias("total"))
+
+
+def read_stored_totals(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``group_id, word, total`` from the checkpoint of a running count that has stopped.
+
+    For counts with ``mode="aggregate"``, whose totals are in Spark's state store. Its reader gives
+    each key once, as of the last micro-batch that ended.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.group_id", "key.word", F.col("value.count").alias("total"))
+
+
 def read_running_word_count(spark: SparkSession, output: str) -> DataFrame:
     """Update rows of a running count; a trigger split over micro-batches keeps its last total."""
     rows = spark.read.parquet(output)
@@ -461,7 +503,7 @@ def resumable_echo(
         finally:
             records.unpersist()
 
-    return _start(rows, process, checkpoint, interval_ms, available_now, f"resumable_echo_{group_id}")
+    return start_job(rows, process, checkpoint, interval_ms, available_now, f"resumable_echo_{group_id}")
 
 
 def read_echo(spark: SparkSession, output: str) -> DataFrame:
@@ -528,7 +570,22 @@ def durable_word_count(
         finally:
             records.unpersist()
 
-    return _start(rows, process, checkpoint, interval_ms, available_now, f"durable_word_count_{group_id}")
+    return start_job(rows, process, checkpoint, interval_ms, available_now, f"durable_word_count_{group_id}")
+
+
+def adopt_totals(log: CommitLog, totals: DataFrame, ends: DataFrame) -> bool:
+    """Make totals that another job has counted the first commit of a durable word count.
+
+    ``totals`` holds ``group_id, word, total`` and ``ends`` the offset in each ``topic, partition`` at
+    which the durable count goes on. The totals count only once the offsets are written, so a crash
+    in between leaves neither. A log that has commits already is left as it is; returns whether
+    the totals were taken over.
+    """
+    if log.next_seq() > 1:
+        return False
+    log.write_output("deltas", totals.select("group_id", "word", F.col("total").cast("bigint").alias("n")), 1)
+    log.commit(1, ends)
+    return True
 
 
 def durable_totals(log: CommitLog) -> DataFrame:
@@ -611,7 +668,7 @@ def counter_store_increment(
         finally:
             records.unpersist()
 
-    return _start(rows, process, checkpoint, interval_ms, available_now, f"counter_store_increment_{group_id}")
+    return start_job(rows, process, checkpoint, interval_ms, available_now, f"counter_store_increment_{group_id}")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -660,7 +717,7 @@ def archive_message_log(
         finally:
             recs.unpersist()
 
-    return _start(stream, process, checkpoint, interval_ms, available_now, "archive_message_log")
+    return start_job(stream, process, checkpoint, interval_ms, available_now, "archive_message_log")
 
 
 ARCHIVE_SCHEMA = T.StructType(
@@ -700,7 +757,7 @@ def read_earliest(
             f"{output}/epoch={epoch_id}"
         )
 
-    return _start(stream, process, checkpoint, interval_ms, available_now, "read_earliest")
+    return start_job(stream, process, checkpoint, interval_ms, available_now, "read_earliest")
 
 
 def read_latest(
@@ -721,7 +778,7 @@ def read_latest(
             f"{output}/epoch={epoch_id}"
         )
 
-    return _start(rows, process, checkpoint, interval_ms, available_now, f"read_latest_{group_id}")
+    return start_job(rows, process, checkpoint, interval_ms, available_now, f"read_latest_{group_id}")
 
 
 def read_output(spark: SparkSession, output: str, columns: list[str]) -> DataFrame:
