@@ -52,12 +52,22 @@ def _grams(codes: np.ndarray, order: int) -> np.ndarray:
     return total
 
 
+def _text_grams(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The run that ends in each character of texts in a row; the gap between words fills their starts."""
+    before = ORDER - 1
+    places = np.arange(len(codes)) + before * np.repeat(np.arange(len(sizes)), sizes)
+    padded = np.zeros(len(codes) + before * len(sizes), np.uint64)
+    padded[places + before] = codes
+    return _grams(padded, ORDER)[places]
+
+
 class CharacterModel:
     """One language's probabilities, in sorted arrays of the runs seen, by length."""
 
     def __init__(self, texts: list[np.ndarray], characters: int) -> None:
         self.floor, self.levels = 1 / (characters + 1), []
-        grams = np.concatenate([_grams(t, ORDER) for t in texts] or [np.zeros(0, np.uint64)])
+        codes = np.concatenate(texts or [np.zeros(0, np.uint64)])
+        grams = _text_grams(codes, np.array([len(t) for t in texts], np.int64))
         keys, counts = np.unique(grams, return_counts=True)
         tables = [(keys, counts)]
         for order in range(ORDER - 1, 0, -1):  # a shorter run counts once for each character before it
@@ -117,11 +127,8 @@ class LanguageModels:
         return np.stack([-np.log2(m.probabilities(grams)) for m in self.models], axis=1).astype(np.float32)
 
     def entropies(self, codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Bits per character of texts in a row, one column for each language.
-
-        Texts of fewer characters than a run are filled up with the gap between words.
-        """
-        grams = _grams(np.concatenate([np.zeros(ORDER - 1, np.uint64), codes]), ORDER)
+        """Bits per character of texts in a row, one column for each language."""
+        grams = _text_grams(codes, sizes)
         at, found = _look_up(self.keys, grams)
         bits = self.bits[at]
         if len(new := np.flatnonzero(~found)):

@@ -22,7 +22,11 @@ from logtally.streaming import jobs as J
 from logtally.streaming import keyed_state as K
 from logtally.streaming.commits import CommitLog
 from logtally.streaming.sources import read_log_stream
-from logtally.streaming.stores import VersionedTable
+from logtally.streaming.stores import KeyedTable, VersionedTable
+
+
+#: Buckets of the counter store that the report keeps.
+COUNTER_BUCKETS = 32
 
 
 def _groups(spark: SparkSession, sf_dir: str, condition) -> list:
@@ -150,7 +154,7 @@ def durable_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def counter_store_increment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The key-value store after the groups that count in it have read the log."""
     t = Tables(spark, sf_dir)
-    store = VersionedTable(spark, scratch_dir(spark, "kv-store"), KV_STORE_SCHEMA)
+    store = KeyedTable(spark, scratch_dir(spark, "kv-store"), KV_STORE_SCHEMA, COUNTER_BUCKETS)
     store.write(t.kv_store)
     cond = (F.col("job") == "durable_word_count") & (F.col("offset_layout") == "kv")
     for g in _groups(spark, sf_dir, cond):

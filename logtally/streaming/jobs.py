@@ -416,16 +416,17 @@ def commit_zk(nodes: DataFrame, group_id: str, advanced: DataFrame) -> DataFrame
     )
 
 
-def commit_kv(kv: DataFrame, group_id: str, advanced: DataFrame) -> DataFrame:
-    """The key-value store after writing the group's next offset keys (expiry kept)."""
-    new = advanced.select(
-        kv_offset_key(F.lit(group_id), "topic", "partition").alias("key"),
-        F.col("next_offset").cast("string").alias("value"),
-        F.lit(None).cast("timestamp").alias("expires_at"),
+def kv_offset_entries(group_id: str, advanced: DataFrame) -> DataFrame:
+    """The group's next offsets as entries of the key-value store: ``key, value``."""
+    key = kv_offset_key(F.lit(group_id), "topic", "partition")
+    return advanced.select(key.alias("key"), F.col("next_offset").cast("string").alias("value"))
+
+
+def set_values(kv: DataFrame, entries: DataFrame) -> DataFrame:
+    """The key-value store after writing ``key, value`` entries; keys that exist keep their expiry."""
+    return kv.join(entries.withColumnRenamed("value", "_value"), "key", "full").select(
+        "key", F.coalesce("_value", "value").alias("value"), "expires_at"
     )
-    return O.upsert_kv(kv, new.join(kv.select("key", F.col("expires_at").alias("_old")), "key", "left").select(
-        "key", "value", F.col("_old").alias("expires_at")
-    ))
 
 
 def _echo_partitions(records: DataFrame) -> None:
@@ -497,9 +498,10 @@ def resumable_echo(
             if echo:
                 _echo_partitions(echoed)
             advanced = done.add(handled, records, turn + 1)
-            current = store.read()
-            new = commit_zk(current, group_id, advanced) if layout == "zk" else commit_kv(current, group_id, advanced)
-            store.write(new)
+            if layout == "zk":
+                store.write(commit_zk(store.read(), group_id, advanced))
+            else:
+                store.update(kv_offset_entries(group_id, advanced), set_values)
         finally:
             records.unpersist()
 
@@ -634,6 +636,7 @@ def counter_store_increment(
     the next offset keys written. The two writes are separate, so a crash between them counts
     the batch again on restart (at-least-once, like increments to an external store).
     ``on_step(step, epoch_id)`` is called after the ``counters`` and ``offsets`` writes. With a
+    ``KeyedTable`` as the store, a batch rewrites only the buckets of its words. With a
     ``client_factory`` (see ``push_increments``) the increments go to an external store instead.
     """
 
@@ -642,8 +645,8 @@ def counter_store_increment(
 
     def process(df: DataFrame, epoch_id: int) -> None:
         df = _with_batch(df, epoch_id)
-        current = store.read()
-        turn, handled = done.read(_position_list(kv_positions(current, groups, group_id)))
+        own = store.read().filter(F.col("key").startswith(f"{group_id}:"))
+        turn, handled = done.read(_position_list(kv_positions(own, groups, group_id)))
         records = _new_records(df, handled).persist()
         try:
             if records.isEmpty():
@@ -658,11 +661,11 @@ def counter_store_increment(
             if client_factory:
                 push_increments(increments, client_factory)
             else:
-                store.write(add_to_counters(current, increments))
+                store.update(increments, add_to_counters)
             per_partition.unpersist()
             if on_step:
                 on_step("counters", epoch_id)
-            store.write(commit_kv(store.read(), group_id, done.add(handled, records, turn + 1)))
+            store.update(kv_offset_entries(group_id, done.add(handled, records, turn + 1)), set_values)
             if on_step:
                 on_step("offsets", epoch_id)
         finally:

@@ -107,6 +107,19 @@ def test_language(spark):
         assert row.found.lang == row.want and 0 <= row.found.score <= 1
 
 
+def test_language_does_not_depend_on_other_texts(spark):
+    draw = random.Random(3)
+    words = {"xx": ["kala", "mato", "lika", "tamo"], "yy": ["schrü", "gelt", "wurch", "zent"]}
+    sample = [(k, t) for k, w in words.items() for t in _sentences(draw, w, 30)]
+    models = fit_languages(spark.createDataFrame(sample, "label string, text string"))
+    texts = [draw.choice(words["xx"] + words["yy"])[: draw.randint(1, 5)] for _ in range(200)] + ["", "x" * 300_000]
+    draw.shuffle(texts)
+    together = models.predict(texts)
+    alone = [models.predict([t]) for t in texts]
+    assert together[0] == [names[0] for names, _, _ in alone]
+    assert together[1] == pytest.approx([scores[0] for _, scores, _ in alone])
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>';</script></head><body><nav><a>Home</a></nav>"

@@ -17,7 +17,7 @@ from logtally.sources.tables import GROUP_CONFIGS_SCHEMA, KV_STORE_SCHEMA, MESSA
 from logtally.streaming import jobs as J
 from logtally.streaming.commits import CommitLog
 from logtally.streaming.sources import kafka_options, kafka_starting_offsets, read_log_stream
-from logtally.streaming.stores import VersionedTable, push_increments
+from logtally.streaming.stores import KeyedTable, VersionedTable, push_increments
 
 
 def msg(topic, partition, offset, value, batch_id, key=None):
@@ -248,6 +248,19 @@ def test_counter_store_increment_adds_and_commits(spark):
     }
 
 
+def test_an_update_writes_only_the_buckets_it_touches(spark):
+    table = KeyedTable(spark, scratch_dir(spark, "keyed"), KV_STORE_SCHEMA, buckets=100)
+    assert table.read().isEmpty() and table.latest_version() is None
+    want = {f"wordcount:{i}": i for i in range(2000)}
+    table.write(spark.createDataFrame([(k, str(n), None) for k, n in want.items()], KV_STORE_SCHEMA))
+    table.update(spark.createDataFrame([("wordcount:7", 5), ("new", 1)], "key string, n long"), add_to_counters)
+    assert {r["key"]: int(r["value"]) for r in table.read().collect()} == want | {"wordcount:7": 12, "new": 1}
+    written = spark.read.parquet(f"{table.root}/v=2")
+    assert written.select("bucket").distinct().count() == 2 and written.count() < 100
+    table.update(spark.createDataFrame([("new", "x")], "key string, n string"), lambda rows, gone: rows.join(gone, "key", "left_anti"))
+    assert table.read().count() == 2000
+
+
 def test_corrupt_counter_fails(spark):
     kv = spark.createDataFrame([("wordcount:x", "1O", None)], KV_STORE_SCHEMA)
     with pytest.raises(Exception, match="corrupt stored number"):
@@ -363,7 +376,7 @@ def test_jobs_take_each_record_once_in_any_order(spark, files_per_batch):
     rows = J.read_echo(spark, out).select("topic", "partition", "offset").collect()
     assert sorted(map(tuple, rows)) == sorted(LATE_RECORDS)
 
-    kv = VersionedTable(spark, new(), KV_STORE_SCHEMA)
+    kv = KeyedTable(spark, new(), KV_STORE_SCHEMA, buckets=5)
     groups = spark.createDataFrame(KV_GROUP, GROUP_CONFIGS_SCHEMA)
     J.run(J.counter_store_increment(stream(), "g", ["t"], "wordcount:", kv, groups, new(), available_now=True))
     store = {r["key"]: int(r["value"]) for r in kv.read().collect()}
