@@ -19,6 +19,7 @@ from logtally.functions.keys import (
     kv_offset_key,
     zk_offset_path,
 )
+from logtally.operators.ranges import BLOCK_OFFSETS, block_of, split_at_blocks
 
 # Largest row count of a side that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 200_000
@@ -279,14 +280,13 @@ def broker_start_offsets(resume: DataFrame) -> DataFrame:
     return groups.filter(~F.col("failed")).select("group_id", F.to_json(spec).alias("starting_offsets"))
 
 
-def log_ends(records: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Per partition the log end (largest offset + 1), or the log start when it has no rows."""
-    ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_end"))
-    parts = partitions.select("topic", "partition", "log_start_offset").dropDuplicates(
-        ["topic", "partition"]
-    )
-    return parts.join(ends, ["topic", "partition"], "full").select(
-        "topic", "partition", F.coalesce("_end", "log_start_offset").alias("log_end")
+def offset_blocks(records: DataFrame) -> DataFrame:
+    """The offsets of distinct records in blocks: ``topic, partition, block, offsets``.
+
+    A block is a bounded stretch of a partition, so its list is short however large the log is.
+    """
+    return records.groupBy("topic", "partition", block_of("offset").alias("block")).agg(
+        F.collect_list("offset").alias("offsets")
     )
 
 
@@ -294,22 +294,24 @@ def consumer_lag(positions: DataFrame, records: DataFrame, partitions: DataFrame
     """How far each resume position lies behind the log end, in offsets and in records.
 
     ``positions`` holds ``group_id, topic, partition, start_offset`` (non-null);
-    ``records`` one row per record with ``topic, partition, offset``. The position list is
-    small (groups x partitions); adaptive execution broadcasts it to the record scan, which
-    then counts the records at or above each start without a shuffle of the records.
+    ``records`` one row per record with ``topic, partition, offset``. Records are counted once, by
+    blocks of offsets. A position then adds the running count of all blocks after its own to the
+    records that follow it within its block, whatever the number of groups.
     """
-    pos = positions.select("group_id", "topic", "partition", "start_offset")
-    behind = (
-        records.select("topic", "partition", "offset")
-        .join(pos, ["topic", "partition"])
-        .filter(F.col("offset") >= F.col("start_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("_behind"))
-    )
+    key = ["topic", "partition"]
+    blocks = offset_blocks(records)
+    sizes = blocks.select(*key, "block", F.size("offsets").alias("_n"), (F.array_max("offsets") + 1).alias("_end"))
+    ends = sizes.groupBy(*key).agg(F.max("_end").alias("_end"))
+    starts = partitions.select(*key, "log_start_offset").dropDuplicates(key)
+    log_ends = starts.join(ends, key, "full").select(*key, F.coalesce("_end", "log_start_offset").alias("log_end"))
+    placed = positions.select("group_id", *key, "start_offset", block_of("start_offset").alias("block"))
+    both = sizes.drop("_end").unionByName(placed.withColumn("_n", F.lit(0)), allowMissingColumns=True)
+    later = Window.partitionBy(*key).orderBy(F.col("block").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    after = both.withColumn("_after", F.coalesce(F.sum("_n").over(later), F.lit(0))).filter("group_id IS NOT NULL")
+    within = F.coalesce(F.size(F.filter("offsets", lambda o: o >= F.col("start_offset"))), F.lit(0))
     return (
-        positions.select("group_id", "topic", "partition", "start_offset")
-        .join(log_ends(records, partitions), ["topic", "partition"], "left")
-        .join(behind, ["group_id", "topic", "partition"], "left")
+        after.join(blocks, [*key, "block"], "left")
+        .join(log_ends, key, "left")
         .select(
             "group_id",
             "topic",
@@ -317,7 +319,59 @@ def consumer_lag(positions: DataFrame, records: DataFrame, partitions: DataFrame
             "start_offset",
             "log_end",
             F.greatest(F.col("log_end") - F.col("start_offset"), F.lit(0)).cast("bigint").alias("lag_offsets"),
-            F.coalesce("_behind", F.lit(0)).cast("bigint").alias("lag_records"),
+            (F.col("_after") + F.when(F.col("offsets").isNull(), 0).otherwise(within)).cast("bigint").alias("lag_records"),
+        )
+    )
+
+
+def commit_delay(
+    commits: DataFrame,
+    log: DataFrame,
+    groups: DataFrame,
+    log_start: str = "2026-03-02 08:00:00",
+    batch_seconds: int = 5,
+) -> DataFrame:
+    """Seconds from the first delivery of each commit's records to the commit.
+
+    A commit covers each of its partitions from the group's position before up to its own. Both these
+    ranges and the log are cut into blocks of offsets, which meet by equality: a commit reads the
+    blocks it covers, not the records. Delivery batch ``b`` starts ``b * batch_seconds`` after
+    ``log_start`` (UTC). The delay is null for a commit without records, and negative if it came first.
+    """
+    key = ["topic", "partition"]
+    # Dealt by block, both groupings below find their rows in one place: the log is shuffled once.
+    rows = log.select(*key, block_of("offset").alias("block"), "offset", "batch_id").repartition(*key, "block")
+    records = rows.groupBy(*key, "block", "offset").agg(F.min("batch_id").alias("batch_id"))
+    blocks = records.groupBy(*key, "block").agg(
+        F.min("batch_id").alias("_first"), F.collect_list(F.struct("offset", "batch_id")).alias("_records")
+    )
+    ends = log.groupBy(*key).agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
+    order = Window.partitionBy("group_id", *key).orderBy("seq")
+    covered = (
+        commits.dropDuplicates(["group_id", *key, "seq"])
+        .withColumn("_before", F.lag("next_offset").over(order))
+        .join(ends, key)
+        .select(
+            "group_id", "seq", *key,
+            F.greatest(F.coalesce("_before", "_low"), "_low").alias("from_offset"),
+            F.least("next_offset", F.col("_high") + 1).alias("until_offset"),
+        )
+    )
+    inside = F.filter("_records", lambda r: (r["offset"] >= F.col("from_offset")) & (r["offset"] < F.col("until_offset")))
+    whole = F.col("until_offset") - F.col("from_offset") == BLOCK_OFFSETS
+    first = F.when(whole, F.col("_first")).otherwise(F.array_min(F.transform(inside, lambda r: r["batch_id"])))
+    delivered = (
+        split_at_blocks(covered).join(blocks, [*key, "block"])
+        .groupBy("group_id", "seq").agg(F.min(first).alias("first_batch_id"))
+    )
+    started = F.unix_micros(F.to_timestamp(F.lit(f"{log_start}+00:00"))) + F.col("first_batch_id") * (batch_seconds * 1_000_000)
+    return (
+        commits.groupBy("group_id", "seq").agg(F.max("committed_at").alias("committed_at"))
+        .join(delivered, ["group_id", "seq"], "left")
+        .join(small_side(groups.select("group_id", "interval_ms")), "group_id", "left")
+        .select(
+            "group_id", "seq", "first_batch_id", "committed_at",
+            ((F.unix_micros("committed_at") - started) / 1e6).alias("delay_seconds"), "interval_ms",
         )
     )
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from logtally.operators import offsets as O
 from logtally.operators.messages import distinct_records
 from logtally.session import scratch_dir
-from logtally.sources.tables import KV_STORE_SCHEMA, Tables
+from logtally.sources.log_index import read_log_after, refresh_index
+from logtally.sources.tables import KV_STORE_SCHEMA, Tables, table_path
 from logtally.streaming.stores import VersionedTable
 
 CURRENT_OFFSETS_SQL = """
@@ -235,6 +236,28 @@ FROM group_configs g
 """
 
 
+COMMIT_DELAY_SQL = """
+WITH c AS (
+  SELECT DISTINCT group_id, topic, "partition", seq, next_offset FROM offset_commits
+), covered AS (
+  SELECT *, lag(next_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY seq) AS previous FROM c
+), delivered AS (
+  SELECT v.group_id, v.seq, min(m.batch_id) AS first_batch_id
+  FROM covered v JOIN message_log m
+    ON m.topic = v.topic AND m."partition" = v."partition" AND m."offset" < v.next_offset
+   AND (v.previous IS NULL OR m."offset" >= v.previous)
+  GROUP BY v.group_id, v.seq
+)
+SELECT o.group_id, o.seq, d.first_batch_id, o.committed_at,
+       (epoch_us(o.committed_at)
+        - epoch_us(TIMESTAMPTZ '2026-03-02 08:00:00+00' + to_seconds(5 * d.first_batch_id))) / 1e6 AS delay_seconds,
+       g.interval_ms
+FROM (SELECT group_id, seq, max(committed_at) AS committed_at FROM offset_commits GROUP BY group_id, seq) o
+LEFT JOIN delivered d ON d.group_id = o.group_id AND d.seq = o.seq
+LEFT JOIN group_configs g ON g.group_id = o.group_id
+"""
+
+
 def current_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each group's current position per partition: the next offset at its highest seq."""
     return O.current_offsets(Tables(spark, tables_dir).offset_commits)
@@ -294,6 +317,12 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.consumer_lag(positions, records, t.topic_partitions)
 
 
+def commit_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether commits keep up: the time from the first delivery of a commit's records to the commit."""
+    t = Tables(spark, tables_dir)
+    return O.commit_delay(t.offset_commits, t.message_log, t.group_configs)
+
+
 def committed_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and topic, the partitions with a stored offset entry."""
     t = Tables(spark, tables_dir)
@@ -363,13 +392,23 @@ def group_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def read_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of each table-layout group from its stored next offset, inclusive."""
+def read_from_offsets(spark: SparkSession, tables_dir: str, index_path: str | None = None) -> DataFrame:
+    """Records of each table-layout group from its stored next offset, inclusive.
+
+    With ``index_path``, where an index of the log's files is kept, files that end before all
+    positions are not read.
+    """
     t = Tables(spark, tables_dir)
     groups = t.group_configs.filter(F.col("offset_layout") == "table")
     subs = O.subscriptions(groups).select("group_id", "topic")
     positions = O.positions_for_table_groups(groups, t.offset_commits)
-    records = distinct_records(O.subscribed_rows(t.message_log, subs), [])
+    log = t.message_log
+    if index_path:
+        index = refresh_index(spark, table_path(tables_dir, "message_log"), index_path)
+        parts = index.select("topic", "partition").distinct()
+        starts = subs.join(parts, "topic").join(positions, ["group_id", "topic", "partition"], "left")
+        log = read_log_after(spark, index, starts)
+    records = distinct_records(O.subscribed_rows(log, subs), [])
     return O.records_from_positions(records, subs, positions).select(
         "group_id", "topic", "partition", "offset", "first_batch_id"
     )

@@ -120,6 +120,7 @@ class KeyedTable(VersionedTable):
 
     def _publish(self, rows: DataFrame, touched: list[int]) -> int:
         latest, live = self._live()
+        before = list(live)
         version, path = latest + 1, f"{self.root}/v={latest + 1}"
         dealt = rows.select(*self.schema.fieldNames(), self._bucket().alias("bucket")).repartition("bucket")
         dealt.sortWithinPartitions("bucket", "key").write.mode("overwrite").partitionBy("bucket").parquet(path)
@@ -131,6 +132,11 @@ class KeyedTable(VersionedTable):
         self.spark.createDataFrame([(version, live)], _BUCKET_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_buckets"
         )
+        self.written.append(version)
+        # Readers may still use the version before, so what it replaced goes with the next one.
+        for old in [v for v in self.written if v < version - 1 and v not in live and v not in before]:
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(f"{self.root}/v={old}")
+            self.written.remove(old)
         return version
 
 

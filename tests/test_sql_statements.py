@@ -39,6 +39,7 @@ STATEMENTS = {
     "resume_positions": (po.resume_positions, po.RESUME_POSITIONS_SQL),
     "broker_start_offsets": (po.broker_start_offsets, po.BROKER_START_OFFSETS_SQL),
     "consumer_lag": (po.consumer_lag, po.CONSUMER_LAG_SQL),
+    "commit_delay": (po.commit_delay, po.COMMIT_DELAY_SQL),
     "committed_partitions": (po.committed_partitions, po.COMMITTED_PARTITIONS_SQL),
     "migrate_zk_offsets_to_kv": (po.migrate_zk_offsets_to_kv, po.MIGRATE_ZK_OFFSETS_TO_KV_SQL),
     "commit_history_audit": (po.commit_history_audit, po.COMMIT_HISTORY_AUDIT_SQL),
