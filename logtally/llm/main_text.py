@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -24,17 +25,19 @@ from pyspark.sql import functions as F
 SAMPLE_PAGES = 300
 TRAINED_BLOCKS = 120
 ROUNDS = 12
+DEEPEST_PATH = 64
 #: Pages that are labelled side by side.
 PAGES_AT_ONCE = 64
 
 PATH_FEATURES, WORD_FEATURES, SHAPE_FEATURES, CELLS = 48, 32, 4, 16
 FEATURES = PATH_FEATURES + WORD_FEATURES + SHAPE_FEATURES
 
-_SKIPPED = "script style noscript template svg textarea select head title iframe object".split()
+_SKIPPED = "script style noscript template svg textarea select title iframe object".split()
 _INLINE = set(
     "a abbr b bdi bdo cite code data dfn em font i img kbd mark q s samp small span strong sub sup time u var wbr".split()
 )
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags that hold nothing. A head counts too, as it may end without a tag and has no text of its own.
+_VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 _CLOSES_PARAGRAPH = set(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
@@ -45,9 +48,11 @@ _OTHER_NAMES = re.compile(
     r"|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)\b"
 )
 
+# What is never closed reaches to the end of the page, so no stretch is read twice.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(" + "|".join(_SKIPPED) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)|([^<]+|<)",
     re.S | re.I,
 )
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -56,15 +61,15 @@ _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """The blocks of a page in order: tag path, names after a dot included, and text.
 
-    Character references are decoded and white space is one space. Unclosed paragraphs end where
+    Of a deeper path, the innermost DEEPEST_PATH tags count. Character references are decoded and white space is one space. Unclosed paragraphs end where
     the next block begins. Scripts, styles and comments are left out.
     """
-    blocks, path, parts = [], [], []
+    blocks, path, parts, opened = [], [], [], Counter()
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple(path), text))
+            blocks.append((tuple(path[-DEEPEST_PATH:]), text))
         parts.clear()
 
     for match in _TOKEN.finditer(page):
@@ -74,14 +79,17 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         elif tag is not None and (tag := tag.lower()) not in _INLINE:
             flush()
             if closing:
-                names = [p.split(".")[0] for p in path]
-                if tag in names:
-                    del path[len(names) - 1 - names[::-1].index(tag) :]
+                inner = None
+                while opened[tag] and inner != tag:
+                    inner = path.pop().split(".")[0]
+                    opened[inner] -= 1
             elif tag not in _VOID:
-                if tag in _CLOSES_PARAGRAPH and path and path[-1].startswith("p.") :
+                if tag in _CLOSES_PARAGRAPH and path and path[-1].startswith("p."):
                     path.pop()
+                    opened["p"] -= 1
                 found = " ".join("".join(n) for n in _NAME.findall(attributes)) if attributes else ""
                 path.append(f"{tag}.{found.lower()}")
+                opened[path[-1].split(".")[0]] += 1
     flush()
     return blocks
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -120,6 +121,21 @@ def test_language_does_not_depend_on_other_texts(spark):
     assert together[1] == pytest.approx([scores[0] for _, scores, _ in alone])
 
 
+def test_pages_without_closing_tags():
+    body = "<body><article><h1>Title</h1><p>Text one.<p>Text two.</article>"
+    blocks = leaf_blocks(f"<html><head><title>t</title><meta charset=x></head>{body}")
+    assert [t for _, t in blocks] == ["Title", "Text one.", "Text two."]
+    assert leaf_blocks(f"<html><head><title>t</title><meta charset=x>{body}") == blocks
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>x", "<div></p>", "<a '", '<a "x>', "<!", "<script ", "<", "</div", "<b>"])
+def test_long_broken_pages_take_one_pass(piece):
+    started = time.process_time()
+    leaf_blocks(piece * (1_000_000 // len(piece)))
+    leaf_blocks("<div>" * 100_000 + "</div>" * 100_000)
+    assert time.process_time() - started < 10
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>';</script></head><body><nav><a>Home</a></nav>"
