@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
@@ -39,10 +39,12 @@ _EDGES = "node long, other long, distance float"
 def _matrix(column) -> np.ndarray:
     """The vectors of a list or binary column as rows."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    if not len(column):
+        return np.zeros((0, 1), np.float32)
     if pa.types.is_binary(column.type):
-        return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
+        return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
     values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(column), -1) if len(column) else values.reshape(0, 1)
+    return values.reshape(len(column), -1)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -57,10 +59,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (usual["size"] if usual else 0)).distinct()
 
 
-@F.arrow_udf(returnType=BinaryType())
-def _halved(vectors: pa.Array) -> pa.Array:
-    """Vectors in half precision: good enough to build the graph, a quarter of the size."""
-    return pa.array([row.tobytes() for row in _matrix(vectors).astype(np.float16)], pa.binary())
+def _coded(vector: str, scale: float) -> Column:
+    """Vectors in single precision with components up to 1, whose squares neither overflow nor vanish."""
+
+    @F.arrow_udf(returnType=BinaryType())
+    def code(vectors: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in (_matrix(vectors) / scale).astype(np.float32)], pa.binary())
+
+    return code(vector)
 
 
 @F.arrow_udf(returnType=DoubleType())
@@ -230,15 +236,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10)
     lowest = rows.groupBy("vector").agg(F.min("id").alias("node"))
     copies = rows.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= count + 1)
     placed = stored(lowest.join(copies.select("vector", "id"), "vector").select("node", "id"))
-    nodes = stored(lowest.select("node", "vector", _halved("vector").alias("code")))
+    largest = rows.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0] or 1.0
+    nodes = stored(lowest.select("node", "vector", _coded("vector", largest).alias("code")))
     graph = neighbour_graph(nodes.select("node", "code"))
     asked = rows.join(queries.select("id").distinct(), "id").join(lowest, "vector")
-    asked = stored(asked.select(F.col("id").alias("query"), "node", "vector", _halved("vector").alias("code")))
+    asked = stored(asked.select(F.col("id").alias("query"), "node", "vector", _coded("vector", largest).alias("code")))
     found = _search(asked.drop("vector"), nodes.select("node", "code"), graph)
-    # Half precision may confuse close distances, so some more are measured exactly.
-    nearest = Window.partitionBy("query").orderBy("distance", "node")
-    best = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= 2 * count + 5)
-    best = best.select("query", "node").join(nodes.select("node", "vector"), "node").join(
+    # Single precision may confuse close distances, so all that are near are measured exactly.
+    best = found.where("near").select("query", "node").join(nodes.select("node", "vector"), "node").join(
         asked.select("query", F.col("vector").alias("asked")), "query"
     ).withColumn("distance", _distance("asked", "vector"))
     each = best.select("query", "node", "distance").join(placed, "node").where("id <> query")

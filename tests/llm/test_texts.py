@@ -158,6 +158,23 @@ def test_long_blocks_are_judged_whole():
     assert one[0, -SHAPE_FEATURES + 1] == 0 < other[0, -SHAPE_FEATURES + 1]
 
 
+@pytest.mark.parametrize("scale", [1e6, 1e-9, 1e60])
+def test_neighbours_of_vectors_of_any_size(spark, scale):
+    vectors = np.random.default_rng(7).normal(size=(101, 8)) * scale
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    found = nearest_neighbours(rows, rows.where("id = 0")).orderBy("rank").collect()
+    distances = np.sqrt(((vectors / scale - vectors[0] / scale) ** 2).sum(axis=1))
+    assert [r.id for r in found] == np.argsort(distances)[1:11].tolist()
+    assert [r.score / scale for r in found] == pytest.approx(np.sort(distances)[1:11])
+
+
+def test_few_and_no_neighbours(spark):
+    rows = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 3.0]), (2, [1.0, 2.0])], "id long, vector array<double>")
+    found = nearest_neighbours(rows, rows.where("id = 0")).orderBy("rank").collect()
+    assert [(r.rank, r.id, r.score) for r in found] == [(1, 2, 0.0), (2, 1, 1.0)]
+    assert nearest_neighbours(rows.limit(0), rows).isEmpty()
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(4)
     points = draw.normal(size=(600, 8)).round(3)
