@@ -260,7 +260,7 @@ def producer_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     out, by = scratch_dir(spark, "sessions-out"), ["topic", "key"]
     J.run(K.keyed_state(
         rows, by, K.session_update(SESSION_GAP_US), K.SESSION_STATE, out, scratch_dir(spark, "sessions-cp"),
-        available_now=True,
+        available_now=True, prepare=lambda records: K.partial_sessions(records, by, SESSION_GAP_US),
     ))
     return K.session_rows(K.read_keyed_state(spark, out, by), by)
 

@@ -46,6 +46,7 @@ def keyed_state(
     checkpoint: str,
     interval_ms: int = 5000,
     available_now: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Keep the state of every key of a message log, each record once.
 
@@ -53,8 +54,12 @@ def keyed_state(
     ``output/epoch=<id>``; ``read_keyed_state`` gives the latest of each key. State never expires and
     is kept in the checkpoint, from which a restart goes on. Of a record that is delivered again,
     the first row that arrives counts; Spark remembers the records for that.
+
+    One task updates the state of a key. ``prepare`` may turn the records into fewer rows before they
+    are dealt by key, which spreads the work for a key with very many of them.
     """
-    states = update_state(stream.dropDuplicates(["topic", "partition", "offset"]), by, update, state_schema)
+    records = stream.dropDuplicates(["topic", "partition", "offset"])
+    states = update_state(prepare(records) if prepare else records, by, update, state_schema)
 
     def process(df: DataFrame, epoch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{output}/epoch={epoch_id}")
@@ -70,18 +75,32 @@ def read_keyed_state(spark: SparkSession, output: str, by: list[str]) -> DataFra
     return latest.select(*by, *[F.col("_state")[c].alias(c) for c in state])
 
 
+def partial_sessions(records: DataFrame, by: list[str], gap_us: int) -> DataFrame:
+    """Records with ``time_us`` as sessions of what each task has of a key: start, end and messages."""
+    keys = ", ".join(f"`{c}` {records.schema[c].dataType.simpleString()}" for c in by)
+
+    def join(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece in pieces:
+            piece = piece.sort_values([*by, "time_us"])
+            same = (piece[by] == piece[by].shift()).all(axis=1) & (piece["time_us"].diff() <= gap_us)
+            first, times = np.flatnonzero(~same.to_numpy()), piece["time_us"].to_numpy()
+            after = np.append(first, len(piece))[1:]
+            yield piece.iloc[first][by].assign(start_us=times[first], end_us=times[after - 1], messages=after - first)
+
+    return records.select(*by, "time_us").mapInPandas(join, f"{keys}, start_us bigint, end_us bigint, messages bigint")
+
+
 def session_update(gap_us: int) -> UpdateFunction:
     """A state of sessions: messages of a key that no silence of more than ``gap_us`` parts.
 
-    The state lists the start, end and number of messages of each session, times in microseconds. A
-    late message counts in its own time and may join two sessions.
+    New rows are ``partial_sessions``. The state lists the start, end and number of messages of each
+    session, times in microseconds. A late message counts in its own time and may join two sessions.
     """
 
     def update(new: pd.DataFrame, state: tuple | None) -> tuple:
-        times = new["time_us"].to_numpy(np.int64)
-        starts, ends, messages = (np.asarray(part, np.int64) for part in state or ([], [], []))
-        starts, ends = np.concatenate([starts, times]), np.concatenate([ends, times])
-        messages = np.concatenate([messages, np.ones(len(times), np.int64)])
+        added = (new[c].to_numpy(np.int64) for c in ("start_us", "end_us", "messages"))
+        before = (np.asarray(part, np.int64) for part in state or ([], [], []))
+        starts, ends, messages = map(np.concatenate, zip(before, added))
         order = np.argsort(starts, kind="stable")
         starts, ends, messages = starts[order], ends[order], messages[order]
         apart = starts[1:] - np.maximum.accumulate(ends)[:-1] > gap_us

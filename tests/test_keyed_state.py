@@ -60,10 +60,19 @@ def test_sessions_do_not_depend_on_order():
         state = None
         while times:
             piece, times = times[:4], times[4:]
-            state = update(pd.DataFrame({"time_us": piece}), state)
+            state = update(pd.DataFrame({"start_us": piece, "end_us": piece, "messages": 1}), state)
         assert list(zip(*state)) == want
 
 
+def test_tasks_join_sessions_of_their_own_records(spark):
+    rows = [("t", b"k", 5), ("t", b"k", 25), ("t", b"k", 15), ("t", b"k", 36), ("t", b"j", 1), ("u", b"k", 26)]
+    records = spark.createDataFrame(rows, "topic string, key binary, time_us long").coalesce(1)
+    parts = K.partial_sessions(records, ["topic", "key"], 10)
+    found = {(r["topic"], bytes(r["key"]), r["start_us"], r["end_us"], r["messages"]) for r in parts.collect()}
+    assert found == {("t", b"k", 5, 25, 3), ("t", b"k", 36, 36, 1), ("t", b"j", 1, 1, 1), ("u", b"k", 26, 26, 1)}
+    assert K.partial_sessions(records.limit(0), ["topic", "key"], 10).isEmpty()
+
+
 def test_session_rows(spark):
     start = datetime(2026, 3, 2, 8)
     us = int((start - datetime(1970, 1, 1)) / timedelta(microseconds=1))
