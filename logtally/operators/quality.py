@@ -183,11 +183,12 @@ def hot_keys(log: DataFrame, limit: int = 20) -> DataFrame:
 def idle_batches(log: DataFrame, first_batch: int = 0, last_batch: int = 1439) -> DataFrame:
     """Maximal runs of consecutive batches in which a topic received nothing.
 
-    The span is ``first_batch`` to ``last_batch``. Sentinels just outside it close runs at the
+    The span is ``first_batch`` to ``last_batch``; batches outside it do not count. Sentinels just outside it close runs at the
     span's start and end. Each topic's distinct batches are few (bounded by the span).
     """
     present = log.select("topic", "batch_id").distinct()
     topics = present.select("topic").distinct()
+    present = present.filter(F.col("batch_id").between(first_batch, last_batch))
     edges = F.array(F.lit(first_batch - 1).cast("bigint"), F.lit(last_batch + 1).cast("bigint"))
     sentinels = topics.select("topic", F.explode(edges).alias("batch_id"))
     w = Window.partitionBy("topic").orderBy("batch_id")

@@ -6,6 +6,7 @@ import random
 
 from test_streaming import add_batches, msg
 
+from logtally.operators.quality import idle_batches
 from logtally.operators.ranges import BLOCK_OFFSETS, RANGE_SCHEMA, offset_runs, outside_ranges
 from logtally.session import scratch_dir
 from logtally.sources.log_index import read_log_after, refresh_index
@@ -37,3 +38,8 @@ def test_index_leaves_out_files_before_all_positions(spark):
     assert len(near_end.inputFiles()) == 2 and near_end.count() == 40
     assert read_log_after(spark, index, starts(("t", 0, None), ("t", 0, 39))).count() == 80
     assert read_log_after(spark, index, starts(("t", 0, 40))).isEmpty()
+
+
+def test_idle_runs_stay_within_their_span(spark):
+    log = spark.createDataFrame([("t", 1), ("t", 2), ("t", 9), ("u", 12)], "topic string, batch_id long")
+    assert {tuple(r) for r in idle_batches(log, 2, 6).collect()} == {("t", 3, 6, 4), ("u", 2, 6, 5)}
