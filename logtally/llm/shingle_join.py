@@ -3,8 +3,9 @@
 Two texts are linked when the Jaccard similarity of their shingle sets reaches a threshold. The
 search inverts the sets into lists, by shingle, of the sets that hold it. Lists of one set can
 link nothing and go first; with them go the sets that have too few shingles left. What remains
-is brought together in blocks: each set goes to the block of the smallest set on each of the few
-lists of its prefix, so linked sets always meet. Within a block, the lists of a query are split
+is brought together in blocks: the shingles of a set are ordered from rare to frequent, and it goes
+to the block of the smallest set on each of the few lists of its prefix. So linked sets always
+meet, and passages that many texts share bring few others together. Within a block, the lists of a query are split
 as DivideSkip does: the short ones are merged by a heap, and the sets that occur often enough are
 looked up in the long ones by binary search.
 
@@ -36,9 +37,12 @@ LEAST_PERCENT = 80
 BUCKET_SHINGLES = 1_500_000
 #: Shingles that a task gathers before it deals them out.
 GATHERED_SHINGLES = 1_000_000
-#: Sets of a block searched for first, and sets of a block that one task holds.
+#: Sets of a block searched for first.
 FIRST_QUERIES = 8
-BLOCK_SETS = 3000
+#: Shingles that one search inverts at a time; larger blocks are cut into parts.
+PART_SHINGLES = 1_000_000
+#: Steps of the order by frequency for each doubling.
+FREQUENCY_STEPS = 16
 #: Weight of a binary search against a heap step, for the choice of long lists.
 PROBE_WEIGHT = 0.01
 
@@ -134,8 +138,9 @@ def _arrow_schema() -> pa.Schema:
 
 
 def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
-    """Sets of which enough shingles occur in other sets: set_id, size, shingles (those, sorted).
+    """Sets of which enough shingles occur in other sets: set_id, size, shingles (those, rarest first).
 
+    The upper bits of a shingle tell how frequent it is, so that plain order puts rare ones first.
     A link needs LEAST_PERCENT of a set in the other one, so sets with fewer shared shingles have
     no link. A shingle met twice by one task is known to be shared; only one set with it is sent
     to where its list is made, so a list has at most as many entries as there are such tasks.
@@ -190,9 +195,11 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
             sets, sizes, value = sets[keep], sizes[keep], value[keep]
         more = _unpack(passed, _NARROW)
         sets, sizes, value = (np.concatenate(x) for x in zip((sets, sizes, value), more))
+        _, at, counts = np.unique(value, return_inverse=True, return_counts=True)
+        frequency = np.ceil(np.log2(counts) * FREQUENCY_STEPS).astype(np.uint64)[at]
+        shingles = frequency << np.uint64(52) | value * np.uint64(buckets) + bucket
         order = np.argsort(sets, kind="stable")
-        sets, sizes, value = sets[order], sizes[order], value[order]
-        shingles = value * np.uint64(buckets) + bucket
+        sets, sizes, shingles = sets[order], sizes[order], shingles[order]
         yield from _dealt((sets % np.uint64(buckets)).astype(np.int32), sets, sizes, shingles, _WIDE)
 
     def regroup(key, table):
@@ -270,18 +277,23 @@ class InvertedLists:
 
 
 def search_blocks(members: DataFrame, queries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between the queries and the members of each block; rows are (block, set_id).
+    """Links (a, b) between the queries and the members of each block.
 
-    Large blocks are cut into parts, and their queries go to every part.
+    Rows are (block, set_id, n), n being the shingles of the set. Large blocks are cut into parts,
+    and their queries go to every part.
     """
-    parts = members.groupBy("block").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
-    part_of = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    held = members.join(parts, "block").select("block", "set_id", part_of.alias("part"), F.lit(False).alias("asked"))
-    asked = queries.join(parts, "block").select(
-        "block", "set_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("asked")
+    cut = members.groupBy("block").agg(F.ceil(F.sum("n") / PART_SHINGLES).alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    held = members.join(cut, "block", "left").select(
+        "block", "set_id", "n", F.pmod(F.xxhash64("set_id"), parts).alias("part"), F.lit(False).alias("asked")
+    )
+    asked = queries.join(cut, "block", "left").select(
+        "block", "set_id", "n", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.lit(True).alias("asked")
     )
-    rows = held.union(asked).join(sets, "set_id")
-    bundle = F.pmod(F.xxhash64("block", "part"), F.lit(_bundles(members)))
+    placed = stored(held.union(asked))
+    bundles = max(1, ceil((placed.agg(F.sum("n")).first()[0] or 0) / PART_SHINGLES))
+    rows = placed.drop("n").join(sets, "set_id")
+    bundle = F.pmod(F.xxhash64("block", "part"), F.lit(bundles))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("block", "ascending"), ("part", "ascending"), ("set_id", "ascending")])
@@ -305,18 +317,13 @@ def search_blocks(members: DataFrame, queries: DataFrame, sets: DataFrame) -> Da
     return rows.withColumn("bundle", bundle).groupBy("bundle").applyInArrow(search, "a long, b long")
 
 
-def _bundles(members: DataFrame) -> int:
-    """Tasks over which small blocks are spread."""
-    return max(1, ceil(members.count() / BLOCK_SETS))
-
-
 def set_links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that join all linked sets to the same groups as all their links would."""
     needed = F.ceil(F.col("size") * LEAST_PERCENT / 100)
     prefix = F.slice("shingles", 1, (F.size("shingles") - needed + 1).cast("int"))
-    entries = sets.select("set_id", F.explode(prefix).alias("shingle"))
+    entries = sets.select("set_id", F.size("shingles").alias("n"), F.explode(prefix).alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("high"))
-    met = entries.join(lists.where("block < high"), "shingle").select("block", "set_id")
+    met = entries.join(lists.where("block < high"), "shingle").select("block", "set_id", "n")
     members = stored(met.distinct())
     rank = F.row_number().over(Window.partitionBy("block").orderBy("set_id"))
     first = members.withColumn("rank", rank).where(F.col("rank") <= FIRST_QUERIES).drop("rank")
@@ -331,7 +338,7 @@ def set_links(sets: DataFrame) -> DataFrame:
     ).where((F.col("groups") > 1) & (F.col("sets") > FIRST_QUERIES))
     apart = placed.join(main.select("block", "main"), "block")
     rest = search_blocks(
-        apart.select("block", "set_id"), apart.where("label <> main").select("block", "set_id"), sets
+        apart.select("block", "set_id", "n"), apart.where("label <> main").select("block", "set_id", "n"), sets
     )
     return links.union(rest)
 

@@ -53,7 +53,7 @@ def test_groups_of_near_copies(spark):
 
 def test_groups_in_divided_blocks(spark, monkeypatch):
     """Texts a little below the threshold, in a block that is searched in several parts."""
-    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 4)
+    monkeypatch.setattr(shingle_join, "PART_SHINGLES", 400)
     base, rows = [f"w{i}" for i in range(100)], [(0, " ".join(f"w{i}" for i in range(100)))]
     for part in range(10):
         for kind in "xy":
