@@ -10,7 +10,9 @@ entropy of its class. Candidates on the allow list never count.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from math import log2
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ HEX_STRING = r"[0-9a-f]{24,}"
 
 #: Characters of a window over a candidate; shorter candidates are not judged.
 WINDOW = 20
+#: Findings of a text that are handled together.
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -57,33 +61,61 @@ KINDS = (*KNOWN_SHAPES, *(c.kind for c in CLASSES))
 SPAN = "struct<start:int,place:int,end:int,kind:string>"
 
 
+def _let(value: Column, use) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into arrays of BLOCK entries; an empty one gives one empty block."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda at: F.slice(values, at, BLOCK))
+
+
+def running_before(values: Column, combine) -> Column:
+    """What `combine` makes of all entries before each one of an array<int>, beginning with 0.
+
+    Results are gathered in blocks, so no long list is copied for each entry.
+    """
+    full = lambda done: F.size(done["block"]) >= BLOCK
+    add = lambda done, x: F.struct(
+        F.when(full(done), F.array_append(done["blocks"], done["block"])).otherwise(done["blocks"]).alias("blocks"),
+        F.when(full(done), F.array(done["last"])).otherwise(F.array_append(done["block"], done["last"])).alias("block"),
+        combine(done["last"], x).alias("last"),
+    )
+    start = F.struct(
+        F.array().cast("array<array<int>>").alias("blocks"),
+        F.array().cast("array<int>").alias("block"),
+        F.lit(0).alias("last"),
+    )
+    return F.aggregate(values, start, add, lambda done: F.flatten(F.array_append(done["blocks"], done["block"])))
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches of a pattern, with the matched strings.
 
-    A match is where its string first occurs after the match before: an earlier occurrence would
-    have matched itself.
+    The text between the matches comes from one split; places follow from the lengths of both.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start_of = lambda done, match: F.call_function("locate", match, text, done["next"])
     place = KINDS.index(kind)
-
-    def add(done: Column, match: Column) -> Column:
-        start = start_of(done, match)
-        span = F.struct(
-            (start - 1).alias("start"),
-            F.lit(place).alias("place"),
-            (start - 1 + F.length(match)).alias("end"),
-            F.lit(kind).alias("kind"),
-            match.alias("match"),
-        )
-        return F.struct(
-            (start + F.length(match)).alias("next"),
-            F.concat(done["spans"], F.array(span)).alias("spans"),
-        )
-
-    empty = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,match:string>>")
-    first = F.struct(F.lit(1).alias("next"), empty.alias("spans"))
-    return F.aggregate(found, first, add, lambda done: done["spans"])
+    sized = lambda found: F.zip_with(
+        F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)),
+        found,
+        lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("chars"), match.alias("match")),
+    )
+    span = lambda m, before: F.struct(
+        (before + m["gap"]).alias("start"),
+        F.lit(place).alias("place"),
+        (before + m["gap"] + m["chars"]).alias("end"),
+        F.lit(kind).alias("kind"),
+        m["match"].alias("match"),
+    )
+    lengths = lambda matches: F.transform(matches, lambda m: m["gap"] + m["chars"])
+    placed = lambda matches: F.zip_with(
+        matches, running_before(lengths(matches), lambda a, b: a + b), span
+    )
+    none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,match:string>>")
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return _let(found, lambda found: F.when(F.size(found) == 0, none).otherwise(_let(sized(found), placed)))
 
 
 def highest_entropy(candidate: Column, characters: str, window: int = WINDOW) -> Column:
@@ -149,37 +181,42 @@ def find_secrets(text: Column | str) -> Column:
             lambda s: highest_entropy(s["match"], of.characters) >= of.least_entropy,
         )
 
-    def with_random(of: CharacterClass):
-        inside = lambda s, spans: F.exists(
-            spans, lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])
-        )
-        return lambda spans: F.concat(
-            spans, F.filter(plain(random(of)), lambda s: ~inside(s, spans))
+    def apart(spans: Column) -> Column:
+        """Leaves out random strings inside a finding of an earlier kind; spans are in order."""
+        reach = lambda place: running_before(
+            F.transform(spans, lambda s: F.when(s["place"] < place, s["end"]).otherwise(0)), F.greatest
         )
+        first = len(KNOWN_SHAPES)
+        marked = F.arrays_zip(spans.alias("span"), *[reach(first + i).alias(f"r{i}") for i in range(len(CLASSES))])
+        inside = lambda m, i: (m["span"]["place"] == first + i) & (m["span"]["end"] <= m[f"r{i}"])
+        kept = F.filter(marked, lambda m: ~reduce(or_, [inside(m, i) for i in range(len(CLASSES))]))
+        return F.transform(kept, lambda m: m["span"])
 
-    spans = plain(known)
-    for of in CLASSES:
-        spans = _let(spans, with_random(of))
-    return F.array_sort(spans)
-
-
-def _let(value: Column, use) -> Column:
-    """`use(value)` with the value computed once, however often it is used."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+    return _let(F.array_sort(plain(F.concat(known, *map(random, CLASSES)))), apart)
 
 
 def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
-    """The text with each finding, or stretch of overlapping findings, replaced by a mark."""
+    """The text with each finding, or stretch of overlapping findings, replaced by a mark.
 
-    def cut(done: Column, span: Column) -> Column:
-        between = text.substr(done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(
-                (span["start"] < done["at"]) & (done["at"] > 0), done["kept"]
-            ).otherwise(F.concat(done["kept"], between, F.lit(mark))).alias("kept"),
+    `spans` must be in order of their starts. Each block of findings is cut out of its own stretch
+    of the text, so that many findings don't mean reading a long text as many times.
+    """
+    part = lambda of, start, end: of.substr(start + 1, F.greatest(end - start, F.lit(0)))
+    ends = lambda spans: F.transform(spans, lambda s: s["end"])
+    kept = lambda spans: F.zip_with(
+        spans,
+        running_before(ends(spans), F.greatest),
+        lambda s, before: F.struct(before.alias("start"), s["start"].alias("end")),
+    )
+    apart = lambda spans: F.filter(kept(spans), lambda k: (k["end"] >= k["start"]) | (k["start"] == 0))
+
+    def cut(block: Column) -> Column:
+        first = block[0]["start"]
+        pieces = lambda stretch: F.transform(
+            block, lambda k: F.concat(part(stretch, k["start"] - first, k["end"] - first), F.lit(mark))
         )
+        return F.array_join(_let(part(text, first, F.element_at(block, -1)["end"]), pieces), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
-    rest = lambda done: F.concat(done["kept"], text.substr(done["at"] + 1, F.length(text)))
-    return F.aggregate(spans, start, cut, rest)
+    rest = text.substr(F.coalesce(F.array_max(ends(spans)), F.lit(0)) + 1, F.length(text))
+    blanked = _let(apart(spans), lambda gaps: F.array_join(F.transform(_blocks(gaps), cut), ""))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(blanked, rest))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import time
 from collections import Counter
 
@@ -43,6 +44,35 @@ def test_secrets(spark):
     assert got[8][0] == ["hex:0:100000"]
 
 
+def test_known_shapes_against_patterns(spark):
+    """Thousands of findings in one text, and repeated rows, as Python's own patterns find them."""
+    draw = random.Random(7)
+    parts = [  # made up
+        "token=abc1234", "Secret : 'xy'", 'api_key="A1b2C3d4"', "passwd:=no", "password=token=abcdef", "plain words",
+        "AKIA" + "Z9" * 8, "AKIA" + "Z9" * 7, "0a" * 12, "0a" * 11, "é\U0001f600", "AKIAAKIA" + "Q" * 20, "\n",
+    ]
+    texts = [draw.choice(["", " ", ";"]).join(draw.choices(parts, k=k)) for k in (1, 3, 9, 127, 128, 129, 400, 5000)]
+    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    expected = {}
+    for text in texts:
+        found = [(m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+        found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        expected[text] = sorted(found)
+    rows = spark.createDataFrame([(t,) for t in texts * 2], "text string")
+    known = F.filter(find_secrets("text"), lambda s: s["place"] < 3)
+    got = rows.select("text", known.alias("s")).select("text", "s", redact(F.col("text"), F.col("s")).alias("clean")).collect()
+    assert len(got) == 2 * len(texts)
+    for row in got:
+        assert [(s.start, s.place, s.end) for s in row.s] == expected[row.text]
+        clean, at = "", 0
+        for start, _, end in expected[row.text]:
+            if start >= at:
+                clean += row.text[at:start] + "[REDACTED]"
+            at = max(at, end)
+        assert row.clean == clean + row.text[at:]
+
+
 def test_random_letters_are_no_words(spark):
     texts = {
         "xKqLmZvRtWpBsYdNfGhJ": 1,  # made up
