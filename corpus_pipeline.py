@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before kept and decides on them: toxic documents go,
 one document of each group of near copies stays, documents with passages of benchmark items go,
 credentials are blanked out, and what is left is turned into tokens.
+
+Null and empty texts are neither toxic nor copies of anything, and hold no passages or secrets, so
+they pass every stage and have no tokens. Rows without an id are treated like all others. Repeated
+rows stay until near copies are dropped, which keeps one of each. Further columns of any name are
+passed on, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -55,7 +60,10 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their token ids, and whether these decode to the very same bytes."""
+    """All documents with their token ids, and whether these decode to the very same bytes.
+
+    Columns that are already called token_ids, n_tokens or decodes are replaced.
+    """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     encoded = docs.withColumn("token_ids", encode_text("text", ranks))
     text = F.coalesce("text", F.lit("")).cast("binary")
