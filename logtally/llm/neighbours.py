@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from logtally.llm.tables import stored
+from logtally.llm.tables import restored, stored
 
 #: Neighbours kept for each node, and nearest nodes that a query expands.
 DEGREE = 32
@@ -197,9 +197,10 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         task = F.pmod(F.xxhash64("centre"), F.lit(total // TASK_NODES + 1))
         pairs = lists.join(known, "node").groupBy(task.alias("task")).applyInArrow(_compare_lists, _EDGES)
         both = edges.withColumn("new", F.lit(False)).union(pairs.withColumn("new", F.lit(True)))
-        refined = stored(_nearest(both, DEGREE).select("node", "other", "distance", "new"))
+        refined = restored(_nearest(both, DEGREE).select("node", "other", "distance", "new"))
         edges = refined.drop("new")
-        if refined.where("new").count() <= LEAST_CHANGED * refined.count():
+        new, kept = refined.agg(F.count_if("new"), F.count("*")).first()
+        if new <= LEAST_CHANGED * kept:
             return edges
 
 
@@ -211,7 +212,7 @@ def _search(queries: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataFrame
     order = Window.partitionBy("query").orderBy("distance", "node")
     seen = queries.select("query", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("expanded"))
     while True:
-        ranked = stored(seen.withColumn("near", F.row_number().over(order) <= BREADTH))
+        ranked = restored(seen.withColumn("near", F.row_number().over(order) <= BREADTH))
         frontier = ranked.where("near AND NOT expanded").select("query", "node")
         if frontier.isEmpty():
             return ranked

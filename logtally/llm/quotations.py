@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import stored
+from logtally.llm.tables import restored, stored
 
 #: Up to so many messages with a passage in common are compared one by one. Of more, the earliest is,
 #: and the earliest of those that also have the same text around it.
@@ -115,7 +115,7 @@ def conversations(messages: DataFrame) -> DataFrame:
         "message_id", "parent_id", F.col("parent_id").alias("above"), F.array("message_id").alias("path")
     )
     while True:  # each round doubles how far up a path reaches
-        placed = stored(placed)
+        placed = restored(placed)
         if placed.where("above IS NOT NULL").isEmpty():
             break
         upper = placed.select(F.col("message_id").alias("above"), F.col("above").alias("next"), F.col("path").alias("before"))

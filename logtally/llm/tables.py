@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.session import scratch_dir
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write a table to the checkpoint folder that the cluster shares, and go on from there.
@@ -14,6 +16,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def restored(df: DataFrame) -> DataFrame:
+    """Like `stored`, for a table that a loop makes from its last state again and again.
+
+    A checkpoint keeps the size that Spark estimated for its plan. A join's estimate is the product of
+    both sides', so joining a state with itself doubles the digits in each round, until they fill the
+    driver's memory. Parquet files have the size that they have.
+    """
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, from (a, b) rows: columns node, label.
 
@@ -35,7 +49,7 @@ def connected(links: DataFrame) -> DataFrame:
             "node", F.coalesce("further", "label").alias("label")
         )
         before = labels.withColumnRenamed("label", "before")
-        checked = stored(moved.join(before, "node"))
+        checked = restored(moved.join(before, "node"))
         labels = checked.select("node", "label")
         if checked.where("label <> before").isEmpty():
             return labels

@@ -226,7 +226,7 @@ def test_neighbours(spark):
 def test_graph_is_refined_until_it_is_stable(spark, monkeypatch):
     """From random edges, three rounds would not reach the nearest nodes."""
     draw, size = np.random.default_rng(8), 3000
-    points = draw.normal(size=(size, 4)).astype(np.float16)
+    points = draw.normal(size=(size, 4)).astype(np.float32)
     nodes = spark.createDataFrame([(i, p.tobytes()) for i, p in enumerate(points)], "node long, code binary")
     apart = np.sqrt(((points[:, None].astype(np.float32) - points) ** 2).sum(axis=2))
     np.fill_diagonal(apart, np.inf)
@@ -239,6 +239,13 @@ def test_graph_is_refined_until_it_is_stable(spark, monkeypatch):
     assert np.mean([(i, j) in found for i in range(size) for j in nearest[i].tolist()]) >= 0.95
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    points = np.random.default_rng(6).normal(size=(1500, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, p.tobytes()) for i, p in enumerate(points)], "node long, code binary")
+    graph = neighbours.neighbour_graph(nodes)
+    assert graph._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**30
+
+
 def test_conversations(spark):
     first, second = "Shall we meet on Tuesday then?", "Tuesday suits me very well."
     rows = [
