@@ -9,13 +9,13 @@ with quotes taken out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.tables import restored, stored
 
-#: Up to so many messages with a passage in common are compared one by one. Of more, the earliest is,
-#: and the earliest of those that also have the same text around it.
+#: Up to so many messages with a passage in common are compared one by one. Of more, first the earliest
+#: is, and the earliest of those that also have the same text around it; then all that may have more.
 FEW_WRITERS = 50
 _QUOTE = r"^((?:[ \t]*>)+)[ \t]?"
 #: The line that mail programs put above a quote.
@@ -64,6 +64,37 @@ def _keys(parts: Column, level: Column) -> Column:
     return F.array_distinct(F.when(F.size(next_) > 0, F.concat(alone, both)).otherwise(alone))
 
 
+def _votes_among_many(found: DataFrame, asked: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Who has how much of quotes that share a passage with many messages: message_id, level, writer, chars.
+
+    `crowded` has message_id, sent, level and `least`, the most text that a compared message had. Of
+    messages with the same passages only the earliest counts, and equal quotes are looked up once.
+    A message with `least` or more has one of the rarer passages of the quote, as the common ones
+    together have less. So messages are found by the rarer ones, and none that could win is missed.
+    """
+    marks = F.transform("parts", lambda p: F.struct(p["level"].alias("depth"), p["hash"].alias("hash")))
+    kinds = found.where("sent IS NOT NULL").groupBy(F.array_sort(F.array_distinct(marks)).alias("marks")).agg(
+        F.min(F.struct("sent", "message_id")).alias("writer")
+    )
+    has = stored(kinds.select("writer", F.inline("marks")))
+    part = F.struct((F.col("at") - F.col("level")).alias("depth"), "hash", "chars")
+    quotes = crowded.join(asked, "message_id").where("at >= level").groupBy("message_id", "sent", "level", "least").agg(
+        F.xxhash64(F.array_sort(F.collect_list(part))).alias("quote"), F.collect_list(part).alias("parts")
+    )
+    quotes = stored(quotes)
+    wanted = quotes.groupBy("quote").agg(F.min("least").alias("least"), F.first("parts").alias("parts"))
+    wanted = stored(wanted.select("quote", "least", F.inline("parts")))
+    spread = has.groupBy("depth", "hash").agg(F.count("*").alias("writers"))
+    order = Window.partitionBy("quote").orderBy(F.desc("writers"), "depth", "hash")
+    rarer = wanted.join(spread, ["depth", "hash"]).withColumn("so_far", F.sum("chars").over(order)).where("so_far >= least")
+    pairs = rarer.join(has, ["depth", "hash"]).select("quote", "writer").distinct()
+    shared = pairs.join(wanted, "quote").join(has, ["writer", "depth", "hash"]).groupBy("quote", "writer").agg(
+        F.sum("chars").alias("chars"), F.min("depth").alias("depth")
+    )
+    best = shared.where("depth = 0").groupBy("quote", "chars").agg(F.min("writer").alias("writer"))
+    return quotes.join(best, "quote").where("writer.sent < sent").select("message_id", "level", "writer", "chars")
+
+
 def reply_links(messages: DataFrame) -> DataFrame:
     """Which earlier message each of (message_id, sent, text) replies to: message_id, parent_id.
 
@@ -88,13 +119,18 @@ def reply_links(messages: DataFrame) -> DataFrame:
         quoted.join(few, "key").where("writer.sent < sent").select(columns)
     ).distinct()
     parts = found.select("message_id", F.explode("parts").alias("part")).select("message_id", "part.*")
-    parts = parts.dropDuplicates(["message_id", "level", "hash"])
+    parts = parts.groupBy("message_id", "level", "hash").agg(F.max("chars").alias("chars"))
     asked = parts.where("level > 0").withColumnRenamed("level", "at")
     has = parts.select(F.col("message_id").alias("by"), F.col("level").alias("depth"), "hash")
     compared = candidates.join(asked, "message_id").where("at >= level").select(
         *columns, "chars", "hash", F.col("writer.message_id").alias("by"), (F.col("at") - F.col("level")).alias("depth")
     )
     votes = compared.join(has, ["by", "depth", "hash"]).groupBy(columns).agg(F.sum("chars").alias("chars"))
+    crowded = quoted.where(F.col("writers") > FEW_WRITERS).select("message_id", "sent", "level").distinct()
+    if not crowded.isEmpty():
+        votes = stored(votes)
+        least = votes.groupBy("message_id").agg(F.max("chars").alias("least"))
+        votes = votes.unionByName(_votes_among_many(found, asked, crowded.join(least, "message_id")))
     best = F.min_by("writer.message_id", F.struct(-F.col("chars"), "level", "writer"))
     return votes.groupBy("message_id").agg(best.alias("parent_id"))
 

@@ -19,7 +19,7 @@ from logtally.llm import neighbours
 from logtally.llm.language_id import fit_languages, identify_language
 from logtally.llm.main_text import PATH_FEATURES, SHAPE_FEATURES, block_features, fit_labeller, leaf_blocks, main_text
 from logtally.llm.neighbours import nearest_neighbours
-from logtally.llm.quotations import conversations
+from logtally.llm.quotations import conversations, reply_links
 from logtally.llm.secret_scan import find_secrets, highest_entropy, redact
 from logtally.llm.toxicity import SCORE_BYTES, fit_toxicity, toxicity_score
 
@@ -273,3 +273,14 @@ def test_replies_to_short_and_shared_turns(spark):
     parents = {r.message_id: r.parent_id for r in found.collect()}
     # The second turns quote only the opening, which both talks have word for word.
     assert parents == {10: None, 11: 10, 12: 11, 13: 12, 20: None, 21: 10, 22: 21, 23: 22}
+
+
+def test_reply_to_one_of_many_that_wrote_the_same(spark):
+    greeting, closing = "Hello to all of you.", "See you soon."  # made-up messages
+    rows = [(i, i, greeting if i % 2 else closing) for i in range(1, 141)]
+    rows += [(i, i, f"{greeting}\n\n{closing}\n\nThis is part {i}.") for i in range(200, 260)]
+    rows.append((300, 300, f"Thanks.\n\n> {greeting}\n\n> {closing}"))
+    rows.append((301, 301, f"Fine.\n\n> {greeting}\n\n> {closing}\n\n> This is part 230."))
+    rows.append((302, 302, f"Good.\n\n> {closing}"))
+    links = reply_links(spark.createDataFrame(rows, "message_id long, sent long, text string"))
+    assert dict(links.collect()) == {300: 200, 301: 230, 302: 2}
