@@ -90,7 +90,7 @@ def running_snapshots(
     first = F.array_position("_batches", F.col("_from"))
     after = F.coalesce(F.array_position("_batches", F.col("_next")), F.size("_batches") + 1)
     standing = F.slice("_batches", first.cast("int"), (after - first).cast("int"))
-    return spans.join(batch_lists, by).select(*by, F.explode(standing).alias(batch), "word", "total")
+    return spans.join(F.broadcast(batch_lists), by).select(*by, F.explode(standing).alias(batch), "word", "total")
 
 
 def standing_totals(updates: DataFrame, prior: DataFrame, by: list[str], batch: str = "batch_id") -> DataFrame:
@@ -101,7 +101,8 @@ def standing_totals(updates: DataFrame, prior: DataFrame, by: list[str], batch:
     """
     ends = updates.groupBy(*by).agg(F.min(batch).alias("_low"), F.max(batch).alias("_high"))
     before = prior.select(*by, F.lit(None).cast("bigint").alias(batch), "word", "total")
-    rows = updates.select(*by, batch, "word", "total").unionByName(before).join(ends, by)
+    # One row per group. Shuffled by group, all words of a group would be sorted by one task.
+    rows = updates.select(*by, batch, "word", "total").unionByName(before).join(F.broadcast(ends), by)
     following = F.lead(batch).over(Window.partitionBy(*by, "word").orderBy(F.col(batch).asc_nulls_first()))
     first, last = F.coalesce(F.col(batch), "_low"), F.coalesce(following - 1, "_high")
     return rows.select(

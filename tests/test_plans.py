@@ -7,6 +7,7 @@ import re
 import pytest
 
 from conftest import data_dir
+from logtally.operators.counts import standing_totals
 from logtally.plans import offsets as po
 from logtally.plans import records as pr
 from logtally.plans import words as pw
@@ -57,3 +58,19 @@ def test_offset_reports_broadcast_configuration_tables(spark):
     plan = plan_of(po.resume_positions(spark, data_dir("sf0.001")))
     assert "BroadcastExchange" in plan
     assert not any(op in plan for op in PYTHON_OPERATORS)
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins are planned as for tables too large to be broadcast, unless a join says otherwise."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_totals_of_a_group_are_not_sorted_by_one_task(spark, no_small_tables):
+    updates = spark.createDataFrame([("g", 3, "a", 2), ("g", 5, "b", 1)], "g string, t long, word string, total long")
+    prior = spark.createDataFrame([("g", "b", 7)], "g string, word string, total long")
+    standing = standing_totals(updates, prior, ["g"], "t")
+    assert "SortMergeJoin" not in plan_of(standing)
+    assert {tuple(r) for r in standing.collect()} == {("g", "a", 2, 3, 5), ("g", "b", 7, 3, 4), ("g", "b", 1, 5, 5)}
