@@ -69,6 +69,10 @@ def no_small_tables(spark):
 
 
 def test_totals_of_a_group_are_not_sorted_by_one_task(spark, no_small_tables):
+def test_records_stay_where_they_are_when_positions_are_joined(spark, no_small_tables):
+    assert "SortMergeJoin" not in plan_of(pw.consumed_word_counts(spark, data_dir("sf0.001")))
+
+
     updates = spark.createDataFrame([("g", 3, "a", 2), ("g", 5, "b", 1)], "g string, t long, word string, total long")
     prior = spark.createDataFrame([("g", "b", 7)], "g string, word string, total long")
     standing = standing_totals(updates, prior, ["g"], "t")
