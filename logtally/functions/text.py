@@ -76,6 +76,25 @@ def token_count(text: Column | str) -> Column:
     return F.size(tokenize(text)).cast("bigint")
 
 
+def word_counts(text: Column | str) -> Column:
+    """The distinct words of ``tokenize`` with their numbers, as ``array<struct<word, n>>``.
+
+    Words are sorted, so equal ones form runs; a run's length is the distance to the next one.
+    """
+    bind = lambda value, use: F.transform(F.array(value), use)[0]  # evaluates a value once for many uses
+
+    def runs(words: Column) -> Column:
+        begins = F.transform(words, lambda w, i: F.when((i == 0) | (w != F.get(words, i - 1)), i))
+        size = lambda starts, k, at: F.coalesce(F.get(starts, k + 1), F.size(words)) - at
+        counted = lambda starts: F.transform(
+            starts,
+            lambda at, k: F.struct(F.get(words, at).alias("word"), size(starts, k, at).cast("bigint").alias("n")),
+        )
+        return bind(F.array_compact(begins), counted)
+
+    return bind(F.sort_array(tokenize(text)), runs)
+
+
 def byte_length(c: Column | str) -> Column:
     """Byte length of a binary or string value, 0 for null."""
     return F.coalesce(F.octet_length(_col(c)), F.lit(0)).cast("bigint")

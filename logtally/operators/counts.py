@@ -7,9 +7,11 @@ the exchange, so a very frequent word costs one row per task, not one per token.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.text import word_counts
+
 
 def count_words(words: DataFrame, by: list[str], name: str = "n") -> DataFrame:
     """``by + [word, name]``: the number of equal tokens per group."""
@@ -26,9 +28,13 @@ def partition_counts(words: DataFrame) -> DataFrame:
     return count_words(words, ["batch_id", "topic", "partition"])
 
 
-def message_counts(words: DataFrame) -> DataFrame:
-    """Each word within each single record."""
-    return count_words(words, ["topic", "partition", "offset"])
+def message_counts(records: DataFrame, text: Column | str = "text") -> DataFrame:
+    """Each word within each single record, from one row per record.
+
+    A record's words are counted inside its row. Grouping all words by record would hold as
+    many groups as there are words, and spill them.
+    """
+    return records.select("topic", "partition", "offset", F.inline(word_counts(text)))
 
 
 def word_totals(words: DataFrame, by: list[str], name: str = "total") -> DataFrame:

@@ -107,8 +107,8 @@ def partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word within each single record."""
-    words = record_words(Tables(spark, tables_dir).message_log, ["topic", "partition", "offset"])
-    return C.message_counts(words)
+    records = distinct_records(Tables(spark, tables_dir).message_log, ["value"])
+    return C.message_counts(records, decode_utf8("value"))
 
 
 def word_totals_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def test_counts_run_in_the_jvm_with_partial_aggregation(spark, name):
     # row per task before the shuffle.
     finals = len(re.findall(r"functions=\[count\(", plan))
     partials = len(re.findall(r"functions=\[partial_count\(", plan))
-    assert finals >= 1 and partials >= finals
+    # The words of a record are counted inside its row, without any groups.
+    assert partials >= finals and (finals == 0 if name == "message_counts" else finals >= 1)
 
 
 def test_word_totals_read_only_needed_columns(spark):
@@ -68,11 +69,11 @@ def no_small_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_totals_of_a_group_are_not_sorted_by_one_task(spark, no_small_tables):
 def test_records_stay_where_they_are_when_positions_are_joined(spark, no_small_tables):
     assert "SortMergeJoin" not in plan_of(pw.consumed_word_counts(spark, data_dir("sf0.001")))
 
 
+def test_totals_of_a_group_are_not_sorted_by_one_task(spark, no_small_tables):
     updates = spark.createDataFrame([("g", 3, "a", 2), ("g", 5, "b", 1)], "g string, t long, word string, total long")
     prior = spark.createDataFrame([("g", "b", 7)], "g string, word string, total long")
     standing = standing_totals(updates, prior, ["g"], "t")
