@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.byte_pair import decode_tokens, encode_text
+from logtally.llm.byte_pair import round_trip
 from logtally.llm.decontamination import find_items
 from logtally.llm.reports import tokenizer_file, toxicity_model
 from logtally.llm.secret_scan import find_secrets, redact
@@ -65,12 +65,12 @@ def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Columns that are already called token_ids, n_tokens or decodes are replaced.
     """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = docs.withColumn("token_ids", encode_text("text", ranks))
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.withColumns(
+    text, trip = F.coalesce("text", F.lit("")).cast("binary"), round_trip("text", ranks)
+    return docs.withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decodes": decode_tokens("token_ids", ranks) == text,
+            "token_ids": trip["ids"],
+            "n_tokens": F.size(trip["ids"]).cast("long"),
+            "decodes": trip["decoded"] == text,
         }
     )
 

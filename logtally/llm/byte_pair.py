@@ -130,6 +130,16 @@ def _codec(path: str) -> BytePairCodec:
     return BytePairCodec(load_ranks(path))
 
 
+def _encoded(codec: BytePairCodec, texts: pa.Array) -> pa.ListArray:
+    ids = [np.zeros(0, dtype=np.int32), *(codec.encode(text.as_py() or "") for text in texts)]
+    ends = np.cumsum([len(i) for i in ids]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(ids))
+
+
+def _decoded(codec: BytePairCodec, ids: pa.ListArray) -> pa.Array:
+    return pa.array([codec.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in ids], pa.binary())
+
+
 def encode_text(text: Column | str, ranks_path: str) -> Column:
     """The token ids of a text column, as array<int>; null and empty texts give an empty array.
 
@@ -138,10 +148,7 @@ def encode_text(text: Column | str, ranks_path: str) -> Column:
 
     @F.arrow_udf(returnType=ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks_path)
-        ids = [np.zeros(0, dtype=np.int32), *(codec.encode(text.as_py() or "") for text in texts)]
-        ends = np.cumsum([len(i) for i in ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(ids))
+        return _encoded(_codec(ranks_path), texts)
 
     return encode(text)
 
@@ -151,7 +158,22 @@ def decode_tokens(ids: Column | str, ranks_path: str) -> Column:
 
     @F.arrow_udf(returnType=BinaryType())
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(ranks_path)
-        return pa.array([codec.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows], pa.binary())
+        return _decoded(_codec(ranks_path), rows)
 
     return decode(ids)
+
+
+def round_trip(text: Column | str, ranks_path: str) -> Column:
+    """The token ids of a text column and the bytes they decode to, as struct<ids, decoded>.
+
+    The same as `encode_text` and then `decode_tokens`, but each text is encoded once: Spark joins
+    these two into one step that encodes for the ids and again for the decoding.
+    """
+
+    @F.arrow_udf(returnType="ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(ranks_path)
+        ids = _encoded(codec, texts)
+        return pa.StructArray.from_arrays([ids, _decoded(codec, ids)], ["ids", "decoded"])
+
+    return both(text)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.byte_pair import decode_tokens, encode_text
+from logtally.llm.byte_pair import round_trip
 from logtally.llm.clusters import cluster
 from logtally.llm.decontamination import find_items
 from logtally.llm.language_id import SAMPLE_TEXTS as LANGUAGE_SAMPLE
@@ -64,12 +64,12 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
-    ids = docs.select("doc_id", encode_text("text", ranks).alias("ids"))
-    return ids.select(
+    tokens = docs.select("doc_id", round_trip("text", ranks).alias("trip")).select("doc_id", "trip.*")
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_tokens("ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,7 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logtally.llm.byte_pair import BytePairCodec, decode_tokens, encode_text, load_ranks
+from corpus_pipeline import to_tokens
+from logtally.llm.byte_pair import BytePairCodec, decode_tokens, encode_text, load_ranks, round_trip
+from logtally.llm.reports import byte_pair_round_trip
 from logtally.llm.splitting import SPLIT_PATTERN
 from logtally.llm.token_counts import TokenCounter, count_tokens
 
@@ -49,3 +51,18 @@ def test_columns(spark, libraries):
         text = row.text or ""
         assert (row.ids, row.n, bytes(row.decoded)) == (ids(text), count(text), text.encode())
     assert docs.limit(0).select(encode_text("text", RANKS)).collect() == []
+
+
+def test_round_trip_equals_encoding_and_decoding(spark):
+    docs = spark.createDataFrame([(t,) for t in ODD], "text string")
+    apart = docs.select(encode_text("text", RANKS).alias("ids")).select("ids", decode_tokens("ids", RANKS))
+    assert docs.select(round_trip("text", RANKS).alias("trip")).select("trip.*").collect() == apart.collect()
+
+
+def test_each_text_is_encoded_once(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for made in byte_pair_round_trip(spark, str(tmp_path)), to_tokens(spark, docs, str(tmp_path)):
+        plan = made._jdf.queryExecution().executedPlan().toString()
+        step = next(line for line in plan.splitlines() if "ArrowEvalPython" in line)
+        assert (plan.count("ArrowEvalPython"), step.count("(text#")) == (1, 1)
